@@ -24,7 +24,7 @@ def java_split_count(text: Column) -> Column:
     Only U+0020 separates.  ``""`` gives 1 (one empty field), an all-space
     string gives 0, and leading or inner empty fields count.
     """
-    stripped = F.regexp_replace(text, " +$", "")
+    stripped = F.regexp_replace(text, r" +\z", "")
     return (
         F.when(text.isNull(), F.lit(None))
         .when(text == "", F.lit(1))
