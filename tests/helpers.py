@@ -62,9 +62,29 @@ def duck_rows(con, sql: str, columns, digits: int = 9):
     return _rows(records, columns, digits)
 
 
-def assert_same_rows(df, con, sql: str, digits: int = 9):
-    columns, got = spark_rows(df, digits)
-    want = duck_rows(con, sql, columns, digits)
-    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
-    for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} duckdb {w}"
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same_rows(df, con, sql: str, digits: int = 7, rel: float = 1e-9):
+    """Equal row multisets; rows are sorted on values rounded to ``digits``
+    significant digits and floats then compared to a relative tolerance, since
+    sums in another order differ in the last bits."""
+    columns = df.columns
+    records = [r.asDict(recursive=True) for r in df.collect()]
+    rel_ = con.sql(sql)
+    names = rel_.columns
+    duck = [dict(zip(names, row)) for row in rel_.fetchall()]
+    assert len(records) == len(duck), f"{len(records)} rows from Spark, {len(duck)} from DuckDB"
+
+    def ordered(rows):
+        full = [tuple(_norm(r[c], 17) for c in columns) for r in rows]
+        keys = [repr(tuple(_norm(r[c], digits) for c in columns)) for r in rows]
+        return [f for _, f in sorted(zip(keys, full), key=lambda kv: kv[0])]
+
+    for g, w in zip(ordered(records), ordered(duck)):
+        assert _close(g, w, rel), f"first difference: spark {g} duckdb {w}"
