@@ -20,6 +20,7 @@ mathematically equal scores tie whatever order the sums ran in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import join_small
@@ -66,12 +67,10 @@ def popular_new_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     ranked = popularity(pairs).cache()
     held = group_sizes(pairs, "user_id", "n_held")
     candidates = held.select(
-        "user_id", F.explode(F.sequence(F.lit(1), F.col("n_held") + k)).cast("long").alias("rank")
+        "user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n_held").cast("long") + k)).alias("rank")
     )
     named = join_small(candidates, ranked, "rank")
     new = named.join(pairs, ["user_id", "interest"], "left_anti")
-    from pyspark.sql import Window
-
     w = Window.partitionBy("user_id").orderBy("rank")
     top = new.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= k)
     return top.select("user_id", F.col("pos").cast("int").alias("rank"), "interest", "n_users")
