@@ -7,3 +7,11 @@ binds those operators to named jobs over a folder of Parquet tables.
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python functions that run in executors (pandas stages) are shipped by value,
+# so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
