@@ -284,3 +284,62 @@ def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, rsd
     # At most k rows reach this window.
     w = Window.orderBy(F.col("est_users").desc(), F.col("interest"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "interest", "est_users")
+
+
+def minhash_signatures(pairs: DataFrame, item: str, member: str, num_hashes: int) -> DataFrame:
+    """Per item: ``n`` members and the minimum of each of ``num_hashes`` keyed member hashes.
+
+    Minima are partial aggregates, so a hot item is reduced inside every
+    task before the shuffle and no member list is ever gathered.
+    """
+    mins = [F.min(F.xxhash64(F.lit(k), F.col(member))).alias(f"h{k}") for k in range(num_hashes)]
+    sig = pairs.groupBy(item).agg(F.count(F.lit(1)).alias("n"), *mins)
+    return sig.select(item, "n", F.array(*[F.col(f"h{k}") for k in range(num_hashes)]).alias("signature"))
+
+
+def approx_similar_items(
+    spark: SparkSession, folder: str, bands: int = 16, rows_per_band: int = 4, min_estimate: float = 0.0
+) -> DataFrame:
+    """Candidate neighbour interests by MinHash banding, with estimated Jaccard overlap of their users.
+
+    Two interests become candidates when all hashes of at least one band
+    agree; the estimate is the share of equal signature positions.  Work
+    grows with the number of interests and their bucket collisions, not with
+    the number of users of the hot interest.  Each interest's candidates are
+    ranked by estimate, then by name.
+    """
+    pairs = interest_pairs(spark, folder)
+    k = bands * rows_per_band
+    sig = minhash_signatures(pairs, "interest", "user_id", k).persist()
+    keys = F.array(
+        *[
+            F.struct(
+                F.lit(b).alias("band"),
+                F.xxhash64(*[F.col("signature")[b * rows_per_band + r] for r in range(rows_per_band)]).alias("bucket"),
+            )
+            for b in range(bands)
+        ]
+    )
+    banded = sig.select("interest", F.explode(keys).alias("k")).select("interest", "k.band", "k.bucket")
+    left = banded.withColumnRenamed("interest", "interest_a")
+    right = banded.withColumnRenamed("interest", "interest_b")
+    candidates = (
+        left.join(right, ["band", "bucket"])
+        .where(F.col("interest_a") != F.col("interest_b"))
+        .select("interest_a", "interest_b")
+        .distinct()
+    )
+    sa = sig.select(F.col("interest").alias("interest_a"), F.col("signature").alias("sa"))
+    sb = sig.select(F.col("interest").alias("interest_b"), F.col("signature").alias("sb"))
+    scored = candidates.join(sa, "interest_a").join(sb, "interest_b").select(
+        "interest_a",
+        "interest_b",
+        (
+            F.aggregate(F.zip_with("sa", "sb", lambda x, y: (x == y).cast("int")), F.lit(0), lambda acc, v: acc + v)
+            / F.lit(float(k))
+        ).alias("estimate"),
+    ).where(F.col("estimate") > F.lit(min_estimate))
+    w = Window.partitionBy("interest_a").orderBy(F.col("estimate").desc(), F.col("interest_b"))
+    return scored.withColumn("rank", F.row_number().over(w)).select(
+        F.col("interest_a").alias("interest"), "rank", F.col("interest_b").alias("neighbour"), "estimate"
+    )
