@@ -270,17 +270,16 @@ FROM sc WHERE score > 0
 """
 
 
-def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, rsd: float = 0.005) -> DataFrame:
+def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, rsd: float = 0.02) -> DataFrame:
     """The k interests with the most distinct users, by HyperLogLog++ counts.
 
     No (user, interest) de-duplication shuffle: each task keeps one small
-    sketch per interest, and sketches merge.  Relative error ``rsd`` (0.5%).
+    sketch per interest (4,096 registers at the default 2% relative error),
+    and sketches merge.
     """
     raw = read_table(spark, folder, "interests")
     est = raw.groupBy("interest").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))
     top = est.orderBy(F.col("est_users").desc(), F.col("interest")).limit(k)
-    from pyspark.sql import Window
-
     # At most k rows reach this window.
     w = Window.orderBy(F.col("est_users").desc(), F.col("interest"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "interest", "est_users")
