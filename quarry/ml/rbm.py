@@ -12,9 +12,10 @@ p- = sigmoid(v-W + b), an update over n rows is
 * ``pcd``: persistent chains; batches of ``batch_size`` rows are taken in
   a keyed order and the negative statistics come from the chains.
 
-Full-batch and mini-batch sums are per-partition NumPy sums over Arrow
-batches (``mapInPandas``), added up on the driver: one Spark job per update,
-and only model-sized partial sums come back.  Persistent training runs
+Full-batch and mini-batch steps sum NumPy statistics over cached blocks of
+rows (:mod:`quarry.ml.loops`): one Spark job per update, or all updates
+inside the task when a single block holds every row; only model-sized
+partial sums come back.  Persistent training runs
 many tiny sequential updates, so rows are cut into keyed shards of bounded
 size; each shard runs its batches in order within one task from the
 current model, and the shard models are averaged, weighted by rows, at the
@@ -37,6 +38,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.ml.loops import DEFAULT_BLOCK_ROWS, to_blocks
+
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX1 = np.uint64(0xBF58476D1CE4E5B9)
 _MIX2 = np.uint64(0x94D049BB133111EB)
@@ -115,45 +118,33 @@ def _stack(pdf: pd.DataFrame, col: str, width: int) -> np.ndarray:
     return np.stack(pdf[col].to_numpy()).astype(np.float64).reshape(len(pdf), width)
 
 
-def _gradient_sums(model: RbmModel, rule: str, seed: int, step: int, batch: int | None, batches: int):
-    """A ``mapInPandas`` function returning one row of summed statistics per partition."""
+def _block_sums(block, model: RbmModel, rule: str, seed: int, step: int, batch: int | None, batches: int):
+    """Summed statistics of one block: v'p+, v-'p-, Σ(v - v-), Σ(p+ - p-), rows and Σ(v - v-)²."""
     w, a, b = model.weights, model.visible_bias, model.hidden_bias
     visible, hidden = w.shape
-
-    def run(frames):
-        vp = np.zeros((visible, hidden))
-        vn = np.zeros((visible, hidden))
-        dv = np.zeros(visible)
-        dh = np.zeros(hidden)
-        n = 0.0
-        err = 0.0
-        for pdf in frames:
-            keys = pdf["key"].to_numpy(np.int64)
-            v = _stack(pdf, "v", visible)
-            if batch is not None:
-                mine = np.floor(keyed_uniforms(seed, -1, keys, 1)[:, 0] * batches).astype(np.int64) == batch
-                keys, v = keys[mine], v[mine]
-            if len(v) == 0:
-                continue
-            p_pos = _sigmoid(v @ w + b)
-            h = (keyed_uniforms(seed, step, keys, hidden, 1) < p_pos).astype(np.float64)
-            recon = _sigmoid(h @ w.T + a)
-            if rule == "sampled":
-                recon = (keyed_uniforms(seed, step, keys, visible, 2) < recon).astype(np.float64)
-            p_neg = _sigmoid(recon @ w + b)
-            vp += v.T @ p_pos
-            vn += recon.T @ p_neg
-            dv += (v - recon).sum(axis=0)
-            dh += (p_pos - p_neg).sum(axis=0)
-            n += len(v)
-            err += float(((v - recon) ** 2).sum())
-        flat = np.concatenate([vp.ravel(), vn.ravel(), dv, dh, [n, err]])
-        yield pd.DataFrame({"sums": [flat.tolist()]})
-
-    return run
+    keys, v = block["key"], block["x"]
+    if batch is not None:
+        mine = np.floor(keyed_uniforms(seed, -1, keys, 1)[:, 0] * batches).astype(np.int64) == batch
+        keys, v = keys[mine], v[mine]
+    p_pos = _sigmoid(v @ w + b)
+    h = (keyed_uniforms(seed, step, keys, hidden, 1) < p_pos).astype(np.float64)
+    recon = _sigmoid(h @ w.T + a)
+    if rule == "sampled":
+        recon = (keyed_uniforms(seed, step, keys, visible, 2) < recon).astype(np.float64)
+    p_neg = _sigmoid(recon @ w + b)
+    return np.concatenate(
+        [
+            (v.T @ p_pos).ravel(),
+            (recon.T @ p_neg).ravel(),
+            (v - recon).sum(axis=0),
+            (p_pos - p_neg).sum(axis=0),
+            [float(len(v)), float(((v - recon) ** 2).sum())],
+        ]
+    )
 
 
 def _summed(rows: DataFrame, fn) -> np.ndarray:
+    """Sum of the ``sums`` arrays a ``mapInPandas`` function yields per partition."""
     parts = rows.mapInPandas(fn, "sums array<double>").collect()
     return np.sum([np.array(r["sums"]) for r in parts], axis=0)
 
@@ -188,23 +179,43 @@ def fit_contrastive(
     seed: int = 42,
     batches: int = 1,
     model: RbmModel | None = None,
+    rows_per_block: int = DEFAULT_BLOCK_ROWS,
 ) -> tuple[RbmModel, list[float]]:
     """Train with rule ``cd`` (all rows per step) or ``sampled`` (one keyed batch per step).
 
-    Returns the model and the reconstruction error of each step.
+    ``rows`` holds ``key`` and ``v``.  While one block holds every row the
+    steps run inside that task; otherwise each step is one summing job over
+    the cached blocks.  Both give the same updates.  Returns the model and
+    the reconstruction error of each step.
     """
     model = model or init_model(rule, visible, hidden, seed)
-    errors = []
-    for step in range(steps):
-        batch = None if batches <= 1 else step % batches
-        sums = _summed(rows, _gradient_sums(model, rule, seed, step, batch, batches))
-        errors.append(_apply(model, sums, rate))
+    blocks = to_blocks(rows.withColumn("_none", F.lit(0.0)), "v", "_none", "key", None, rows_per_block, seed)
+
+    def batch_of(step: int) -> int | None:
+        return None if batches <= 1 else step % batches
+
+    if blocks.n_blocks == 1:
+
+        def train(block, start=model):
+            m = RbmModel(start.weights.copy(), start.visible_bias.copy(), start.hidden_bias.copy())
+            errs = [_apply(m, _block_sums(block, m, rule, seed, t, batch_of(t), batches), rate) for t in range(steps)]
+            return m, errs
+
+        (model, errors), = blocks.each(train)
+    else:
+        errors = []
+        for t in range(steps):
+            sums = blocks.total(lambda blk, m=model, t=t: _block_sums(blk, m, rule, seed, t, batch_of(t), batches))
+            errors.append(_apply(model, sums, rate))
+    blocks.release()
     return model, errors
 
 
 def reconstruction_error(rows: DataFrame, model: RbmModel, seed: int = 42) -> float:
     """Σ(v - v-)² with the mean-field reconstruction through a sampled hidden layer."""
-    sums = _summed(rows, _gradient_sums(model, "cd", seed, 10**6, None, 1))
+    blocks = to_blocks(rows.withColumn("_none", F.lit(0.0)), "v", "_none", "key", None, DEFAULT_BLOCK_ROWS, seed)
+    sums = blocks.total(lambda blk: _block_sums(blk, model, "cd", seed, 10**6, None, 1))
+    blocks.release()
     return float(sums[-1])
 
 
