@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.parsing import trimmed_lower, trimmed_upper
 from quarry.operators.ranking import number_rows
-from quarry.operators.relational import bottom_row_per_group, first_rows, top_row_per_group
+from quarry.operators.relational import first_rows, first_under
 from quarry.session import read_table
 
 # Declared schema of the JSON score reports (no inference pass over the files).
@@ -51,25 +51,25 @@ def exam_report_frame(raw: DataFrame) -> DataFrame:
     """Per exam: count and mean of kept scores, and the best and worst reports.
 
     One shuffle removes repeats (hashed on the whole row, so a hot exam is
-    spread out); a second, fed by per-task partial aggregates, groups by exam.
+    spread out); a second, fed by per-task partial aggregates, groups by exam
+    and computes the count, mean, best and worst report in the same pass.
     """
     kept = kept_scores(raw)
+    keep = ["student_name", "score"]
     stats = kept.groupBy("exam_code").agg(
-        F.count(F.lit(1)).alias("n_scores"), F.avg("score").alias("mean_score")
+        F.count(F.lit(1)).alias("n_scores"),
+        F.avg("score").alias("mean_score"),
+        first_under(kept, [("score", False), *REPORT_TIES], keep).alias("best"),
+        first_under(kept, [("score", True), *REPORT_TIES], keep).alias("worst"),
     )
-    best = top_row_per_group(kept, "exam_code", "score", REPORT_TIES, ["student_name", "score"], prefix="best_")
-    worst = bottom_row_per_group(kept, "exam_code", "score", REPORT_TIES, ["student_name", "score"], prefix="worst_")
-    return (
-        stats.join(best, "exam_code").join(worst, "exam_code")
-        .select(
-            "exam_code",
-            "n_scores",
-            "mean_score",
-            F.col("best_student_name").alias("best_name"),
-            "best_score",
-            F.col("worst_student_name").alias("worst_name"),
-            "worst_score",
-        )
+    return stats.select(
+        "exam_code",
+        "n_scores",
+        "mean_score",
+        F.col("best.v_student_name").alias("best_name"),
+        F.col("best.v_score").alias("best_score"),
+        F.col("worst.v_student_name").alias("worst_name"),
+        F.col("worst.v_score").alias("worst_score"),
     )
 
 
