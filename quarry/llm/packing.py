@@ -8,8 +8,10 @@ one length and equal token count, so every training step does the same work.
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -20,12 +22,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.merging import PairMerger
 from quarry.llm.worker import once_per_worker, small_batches
 from quarry.session import read_table
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16_384
-CACHED_WORDS = 500_000
+CACHED_WORDS = 800_000
+SIDE_BY_SIDE = 2_000
+LONGEST_MERGED = 24
+CLOSING_SIGNS = b".,!?;:%$&#|"
+UPPER_TO_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 # A tier is packed once it has this many windows' worth of tokens waiting.
 WINDOWS_AT_ONCE = 64
 
@@ -33,37 +40,77 @@ WINDOWS_AT_ONCE = 64
 class WordTokens:
     """Token ids of texts under a word-level pre-tokenizer, remembered word by word.
 
-    The vocabulary drops white space and never merges across it, so a text's ids
-    are its words' ids in a row.  Texts that name special tokens, or hold control
-    characters that only one side counts as white space, go to the tokenizer whole.
+    The vocabulary ignores case and white space, and never merges letters with
+    signs or across white space.  A text's ids are therefore its words' ids in a
+    row, and a word's closing signs have ids of their own.  Texts that name
+    special tokens go to the tokenizer whole.
     """
 
     def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["[\x1c-\x1f]", *special]))
-        self.known: dict[str, bytes] = {}
+        self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+        self.known: dict[bytes, bytes] = {b"": b""}
+        # Symbols are bytes, written as printable characters; a word's last one carries the word end.
+        ids = self.tokenizer.get_vocab()
+        shown = {b: chr(b) for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
+        shown |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in shown)}
+        self.inner, self.last = (np.array([ids.get(shown[b] + end, -1) for b in range(256)]) for end in ("", "</w>"))
+        merges = [m.split(" ") if isinstance(m, str) else m for m in json.loads(definition)["model"]["merges"]]
+        self.merger = PairMerger((ids[a], ids[b], rank, ids[a + b]) for rank, (a, b) in enumerate(merges))
+
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def _merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words of plain lower-case letters, merged side by side."""
+        lengths = np.array([len(w) for w in words])
+        width = lengths.max()
+        symbols = self.inner[np.frombuffer(b"".join([w.ljust(width, b"\0") for w in words]), dtype=np.uint8)].reshape(-1, width)
+        symbols[np.arange(width) >= lengths[:, None]] = -1
+        symbols[np.arange(len(words)), lengths - 1] = self.last[[w[-1] for w in words]]
+        return self.merger.merge(symbols, lengths)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words: plain letters by the merge rules, anything else by the tokenizer itself."""
+        stems = {w: w.rstrip(CLOSING_SIGNS) for w in words}
+        letters = {s for s in set(stems.values()) if len(s) <= LONGEST_MERGED and _is_plain(s)}
+        order = sorted(letters.difference(self.known), key=len)
+        for i in range(0, len(order), SIDE_BY_SIDE):
+            part = order[i : i + SIDE_BY_SIDE]
+            self.known.update(zip(part, self._merge(part)))
+        for word, stem in stems.items():
+            if word not in self.known:
+                end = word[len(stem) :]
+                if stem in letters:
+                    if end not in self.known:
+                        self.known[end] = self._ids(end.decode())
+                    self.known[word] = self.known[stem] + self.known[end]
+                else:
+                    self.known[word] = self._ids(word.decode())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [None if self.whole.search(t) else t.split() for t in texts]
+        words = [None if self.special.search(t) else t.encode("utf-8", "replace").translate(UPPER_TO_LOWER).split() for t in texts]
         known = self.known
         seen = set().union(*(w for w in words if w is not None))
         new = seen.difference(known)
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
+            known[b""] = b""
             new = seen
-        order = list(new)
-        for word, encoding in zip(order, self.tokenizer.encode_batch_fast(order, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        return [
-            np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u4").tobytes()
-            if w is None
-            else b"".join([known[x] for x in w])
-            for t, w in zip(texts, words)
-        ]
+        self._learn(new)
+        return [self._ids(t) if w is None else b"".join([known[x] for x in w]) for t, w in zip(texts, words)]
+
+
+def _is_plain(word: bytes) -> bool:
+    """Whether a word is letters only, in the form that the tokenizer's clean-up leaves as it is."""
+    if word.isalpha():
+        return True
+    text = word.decode()
+    return text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
 
 
 class Piece(NamedTuple):

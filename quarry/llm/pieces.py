@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.merging import PairMerger
 from quarry.llm.worker import once_per_worker, small_batches
 from quarry.session import read_table
 
@@ -25,7 +26,6 @@ SPACE = "▁"
 CACHED_UNITS = 400_000
 SHORT_UNIT = 24
 SIDE_BY_SIDE = 2_000
-NEVER = 1 << 30
 
 
 class MergeVocabulary:
@@ -69,14 +69,12 @@ class MergeVocabulary:
             if len(p) == 1:
                 self.character_ids[ord(p)] = i
         levels = {cost: rank for rank, cost in enumerate(sorted(set(self.cost.values())))}
-        table = sorted(
-            (self.ids[p[:i]] << 32 | self.ids[p[i:]], levels[self.cost[p]], self.ids[p])
+        self.merger = PairMerger(
+            (self.ids[p[:i]], self.ids[p[i:]], levels[self.cost[p]], self.ids[p])
             for p in self.ids
             for i in range(1, len(p))
             if p[:i] in self.ids and p[i:] in self.ids
         )
-        self.pairs, ranks, ids = np.array(table or [(-1, NEVER, -1)], dtype=np.int64).T.copy()
-        self.pair_ranks, self.pair_ids = ranks.astype(np.int32), ids.astype(np.int32)
 
     def merge(self, unit: str) -> bytes:
         """Ids of one stretch of text, of any length, in which spaces are already marked."""
@@ -89,44 +87,11 @@ class MergeVocabulary:
         return array("I", found).tobytes()
 
     def merge_many(self, units: list[str]) -> list[bytes]:
-        """Ids of many short stretches, merged side by side.
-
-        Each row of the agenda holds the ranks of one stretch's adjacent pairs.
-        A round merges the best pair of every row, until no row has one.
-        """
+        """Ids of many short stretches, merged side by side."""
         width = max(map(len, units))
         characters = np.array(units, dtype=f"U{width}").view(np.uint32).reshape(len(units), width)
         symbols = self.character_ids[np.minimum(characters, len(self.character_ids) - 1)]
-        lengths = np.array([len(u) for u in units])
-        agenda, merged = self._rank(symbols[:, :-1], symbols[:, 1:])
-        columns, active = np.arange(width), np.flatnonzero(agenda.min(axis=1, initial=NEVER) < NEVER)
-        while len(active):
-            left = agenda[active].argmin(axis=1)
-            rows = np.arange(len(active))
-            kept = np.minimum(columns + (columns > left[:, None]), width - 1)
-            now = np.take_along_axis(symbols[active], kept, axis=1)
-            now[rows, left] = merged[active, left]
-            now[:, -1] = -1
-            # A pair keeps its rank unless one of its sides was merged.
-            ranks = np.take_along_axis(agenda[active], kept[:, :-1].clip(max=width - 2), axis=1)
-            ranks[:, -1] = NEVER
-            joined = np.take_along_axis(merged[active], kept[:, :-1].clip(max=width - 2), axis=1)
-            for at in (left - 1, left):
-                near = np.flatnonzero((at >= 0) & (at < width - 1))
-                ranks[near, at[near]], joined[near, at[near]] = self._rank(now[near, at[near]], now[near, at[near] + 1])
-            symbols[active], agenda[active], merged[active] = now, ranks, joined
-            lengths[active] -= 1
-            active = active[ranks.min(axis=1) < NEVER]
-        flat = symbols[columns < lengths[:, None]].astype("<u4").tobytes()
-        ends = 4 * np.cumsum(lengths)
-        return [flat[a:b] for a, b in zip((ends - 4 * lengths).tolist(), ends.tolist())]
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge rank (``NEVER`` without a piece) and merged id of each pair of symbols."""
-        pairs = (left.astype(np.int64) << 32) | right.astype(np.int64)
-        at = np.searchsorted(self.pairs, pairs).clip(max=len(self.pairs) - 1)
-        found = (self.pairs[at] == pairs) & (left >= 0) & (right >= 0)
-        return np.where(found, self.pair_ranks[at], np.int32(NEVER)), self.pair_ids[at]
+        return self.merger.merge(symbols, np.array([len(u) for u in units]))
 
     def _merge_symbols(self, unit: str) -> list[str]:
         symbols: list[str | None] = list(unit)
