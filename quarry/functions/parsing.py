@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional minus sign, digits, optional fraction ("-88.5").
-DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 # A decimal number with optional sign, fraction and exponent ("1.5e-3", "+2", ".5").
-FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _finite(value: Column) -> Column:

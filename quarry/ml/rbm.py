@@ -308,14 +308,18 @@ def fit_persistent(
     model: RbmModel | None = None,
     chains: np.ndarray | None = None,
     shard_rows: int = SHARD_ROWS,
+    first_epoch: int = 0,
 ) -> tuple[RbmModel, np.ndarray]:
-    """Persistent contrastive divergence; starts from ``model`` and ``chains`` when given."""
+    """Persistent contrastive divergence; starts from ``model`` and ``chains`` when given.
+
+    The epoch number seeds the draws, so a continued fit passes the next one.
+    """
     if model is None:
         model = init_model("pcd", visible, hidden, seed)
     if chains is None:
         chains = np.zeros((n_chains, hidden))
     shards = shard_count(rows, shard_rows)
-    for epoch in range(epochs):
+    for epoch in range(first_epoch, first_epoch + epochs):
         model, chains = pcd_epoch(rows, model, chains, rate, batch_size, seed, epoch, shards)
     return model, chains
 

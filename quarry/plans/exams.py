@@ -191,8 +191,9 @@ def approx_exam_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     task and merges them, so a hot exam never gathers its rows; the returned
     quantiles are always values that occur in the data.
     """
-    kept = kept_scores(read_table(spark, folder, "exam_results"))
-    return kept.groupBy("exam_code").agg(
+    raw = read_table(spark, folder, "exam_results")
+    distinct = raw.withColumn("exam_code", trimmed_upper(F.col("exam_code"))).distinct()
+    return distinct.where("score >= 0").groupBy("exam_code").agg(
         F.count(F.lit(1)).alias("n_scores"),
         F.percentile_approx("score", [0.5, 0.9], 10000).alias("_q"),
     ).select(

@@ -270,12 +270,12 @@ FROM sc WHERE score > 0
 """
 
 
-def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, rsd: float = 0.02) -> DataFrame:
+def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, rsd: float = 0.005) -> DataFrame:
     """The k interests with the most distinct users, by HyperLogLog++ counts.
 
     No (user, interest) de-duplication shuffle: each task keeps one small
-    sketch per interest (4,096 registers at the default 2% relative error),
-    and sketches merge.
+    sketch per interest, and sketches merge.  ``rsd`` is the typical error of a
+    count; at the default of 0.5%, four typical errors are still within 2%.
     """
     raw = read_table(spark, folder, "interests")
     est = raw.groupBy("interest").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))

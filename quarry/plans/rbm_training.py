@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from quarry.ml.rbm import RbmModel, fit_contrastive, fit_persistent, prepare_rows
 from quarry.plans.votes import WIDTH, is_valid_votes, valid_votes
 from quarry.session import require_checkpoint_dir
+from quarry.streaming.snapshots import file_stream
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ class RbmState:
     def partial_fit(self, rows: DataFrame, rate: float = 0.1, batch_size: int = 10) -> None:
         """One persistent update per batch of ``rows``; initialises the model on first use."""
         self.model, self.chains = fit_persistent(
-            rows, self.hidden, self.visible, 1, rate, batch_size, 10, self.seed, self.model, self.chains
+            rows, self.hidden, self.visible, 1, rate, batch_size, 10, self.seed, self.model, self.chains, first_epoch=self.updates
         )
         self.updates += 1
 
@@ -78,7 +79,6 @@ def stream_training(
     checkpoint: str,
     state: RbmState,
     files_per_trigger: int = 1,
-    file_glob: str = "*.parquet",
 ) -> RbmState:
     """Read votes as a file stream and apply one persistent update pass per micro-batch.
 
@@ -100,10 +100,7 @@ def stream_training(
         )
 
     query = (
-        spark.readStream.schema(VOTES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", file_glob)
-        .parquet(source)
+        file_stream(spark, source, "taste_votes", VOTES_SCHEMA, files_per_trigger)
         .writeStream.foreachBatch(update)
         .option("checkpointLocation", os.path.join(checkpoint, "stream"))
         .trigger(availableNow=True)
@@ -118,7 +115,7 @@ def rbm_stream_training(spark: SparkSession, folder: str, seed: int = 42) -> Dat
     import uuid
 
     checkpoint = os.path.join(require_checkpoint_dir(spark), f"rbm-stream-{uuid.uuid4().hex}")
-    state = stream_training(spark, folder, checkpoint, RbmState(seed=seed), file_glob="taste_votes.parquet")
+    state = stream_training(spark, folder, checkpoint, RbmState(seed=seed))
     if state.model is None:
         return spark.createDataFrame([], "kind string, i int, j int, value double")
     return state.model.table(spark)

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from quarry.functions.parsing import trimmed_upper
 from quarry.streaming.snapshots import (
-    all_parts,
     file_stream,
     job_folder,
     latest_snapshot,
@@ -54,22 +53,20 @@ STUDENTS_SCHEMA = T.StructType(
     ]
 )
 
+
 def _seven_days():
     """A report loaded more than this after it was taken is late."""
     return F.expr("INTERVAL 7 DAYS")
 
 
-# Reports arrive in load order; repeats of a report carry the same load time,
-# so de-duplication state older than this behind the newest load is dropped.
-REPEAT_HORIZON = "1 day"
-
-
 def _cleaned_reports(stream: DataFrame) -> DataFrame:
-    """Codes trimmed and upper-cased; rows equal after cleaning kept once."""
+    """Codes trimmed and upper-cased; rows equal after cleaning kept once.
+
+    A repeat may come at any time and in any order, so the state store
+    remembers every distinct report for the life of the stream.
+    """
     cleaned = stream.withColumn("exam_code", trimmed_upper(F.col("exam_code")))
-    return cleaned.withWatermark("loaded_at", REPEAT_HORIZON).dropDuplicates(
-        ["exam_code", "student_name", "score", "taken_at", "loaded_at"]
-    )
+    return cleaned.dropDuplicates(["exam_code", "student_name", "score", "taken_at", "loaded_at"])
 
 
 def exam_score_statistics(reports: DataFrame) -> DataFrame:
@@ -103,65 +100,46 @@ def exam_score_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_windows(reports: DataFrame) -> DataFrame:
-    """Cleaned, de-duplicated on-time reports counted and averaged per exam and UTC day taken.
-
-    An on-time report is loaded at most 7 days after it was taken, and
-    reports arrive in load order, so no on-time report can fall more than
-    7 days behind the newest taken time: that is the watermark delay.
-    """
-    cleaned = reports.withColumn("exam_code", trimmed_upper(F.col("exam_code")))
-    kept = cleaned.where(
-        F.col("score").isNotNull()
-        & (F.col("score") >= 0)
-        & (F.col("loaded_at") <= F.col("taken_at") + _seven_days())
-    )
+    """On-time reports counted and averaged per exam and UTC day taken, with the newest load time of each."""
+    kept = F.col("score").isNotNull() & (F.col("score") >= 0) & (F.col("loaded_at") <= F.col("taken_at") + _seven_days())
     return (
-        kept.withWatermark("taken_at", "7 days")
-        .dropDuplicates(["exam_code", "student_name", "score", "taken_at", "loaded_at"])
+        _cleaned_reports(reports)
         .groupBy("exam_code", F.window("taken_at", "1 day").alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_scores"), F.avg("score").alias("mean_score"))
-        .select("exam_code", F.to_date(F.col("w.start")).alias("day"), "n_scores", "mean_score")
+        .agg(
+            F.count(F.when(kept, 1)).alias("n_scores"),
+            F.avg(F.when(kept, F.col("score"))).alias("mean_score"),
+            F.max("loaded_at").alias("newest_load"),
+        )
+        .select("exam_code", (F.unix_seconds("w.start") / 86_400).cast("int").alias("day_number"), "n_scores", "mean_score", "newest_load")
     )
 
 
-def run_daily_exam_activity_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int = 1) -> DataFrame:
-    """Run (or resume) the daily windows; return the days emitted so far plus the still-open days.
+def closed_days(windows: DataFrame) -> DataFrame:
+    """The days that no on-time report can still change: loads have passed their end by seven days."""
+    newest = windows.agg(F.max("newest_load").alias("now"))
+    end = F.timestamp_seconds((F.col("day_number") + 1).cast("bigint") * 86_400)
+    return windows.crossJoin(F.broadcast(newest)).where(end + _seven_days() < F.col("now")).drop("now")
+
+
+def run_daily_exam_activity_stream(
+    spark: SparkSession, folder: str, work: str, files_per_trigger: int = 1, ended: bool = True
+) -> DataFrame:
+    """Run (or resume) the daily windows; return the days that are final.
 
-    Days whose window the watermark has passed are final and were appended by
-    the stream.  When the source is exhausted, the last days are still open
-    in the state store; they are computed from the same source, restricted
-    to the open days, so the returned table is complete.
+    The stream keeps every day's state and writes all days after each
+    micro-batch.  While more reports may come (``ended`` false), only closed
+    days are final; once the source has ended, all of them are.
     """
     stream = file_stream(spark, folder, "exam_results", EXAM_RESULTS_SCHEMA, files_per_trigger)
     out = os.path.join(work, "result")
-    query = run_available(
-        daily_windows(stream).writeStream.outputMode("append").foreachBatch(snapshot_writer(out)),
+    run_available(
+        daily_windows(stream).writeStream.outputMode("complete").foreachBatch(snapshot_writer(out)),
         os.path.join(work, "state"),
     )
-    schema = "exam_code string, day date, n_scores bigint, mean_score double"
-    final = all_parts(spark, out, schema)
-    progress = query.lastProgress or {}
-    watermark = (progress.get("eventTime") or {}).get("watermark")
-    reports = spark.read.schema(EXAM_RESULTS_SCHEMA).parquet(os.path.join(folder, "exam_results.parquet"))
-    batch = _batch_daily(reports)
-    if watermark:
-        open_days = batch.where(F.col("day") >= F.to_date(F.to_timestamp(F.lit(watermark))))
-        emitted_days = final.select("exam_code", "day")
-        open_days = open_days.join(emitted_days, ["exam_code", "day"], "left_anti")
-        return final.unionByName(open_days)
-    return batch
-
-
-def _batch_daily(reports: DataFrame) -> DataFrame:
-    cleaned = reports.withColumn("exam_code", trimmed_upper(F.col("exam_code"))).dropDuplicates()
-    kept = cleaned.where(
-        F.col("score").isNotNull()
-        & (F.col("score") >= 0)
-        & (F.col("loaded_at") <= F.col("taken_at") + _seven_days())
-    )
-    return kept.groupBy("exam_code", F.to_date("taken_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_scores"), F.avg("score").alias("mean_score")
-    )
+    schema = "exam_code string, day_number int, n_scores bigint, mean_score double, newest_load timestamp"
+    windows = latest_snapshot(spark, out, schema)
+    final = windows if ended else closed_days(windows)
+    return final.where("n_scores > 0").select("exam_code", F.date_from_unix_date("day_number").alias("day"), "n_scores", "mean_score")
 
 
 def daily_exam_activity_stream(spark: SparkSession, folder: str) -> DataFrame:

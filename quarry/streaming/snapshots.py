@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from quarry.session import require_checkpoint_dir
+from quarry.session import require_checkpoint_dir, table_path
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
@@ -28,12 +28,15 @@ def job_folder(spark: SparkSession, name: str) -> str:
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType, files_per_trigger: int = 1):
-    """A streaming read of one Parquet table of a folder, with a declared schema."""
+    """A streaming read of one Parquet table of a folder, with a declared schema.
+
+    The table may be one file or a folder of part files.  A file stream takes a
+    single file only through a pattern, so the last letter is written as one.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(folder)
+        .parquet(f"{table_path(folder, table)[:-1]}[t]")
     )
 
 
@@ -46,11 +49,6 @@ def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def appending_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch's new rows as part ``batch=<id>`` (replays overwrite)."""
-    return snapshot_writer(path)
-
-
 def run_available(stream_writer, checkpoint: str):
     """Start a query on everything available now, wait for it and return it."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -72,9 +70,3 @@ def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     last = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == last).drop("batch")
-
-
-def all_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Every part written by an appending writer."""
-    parts = _read_parts(spark, path)
-    return spark.createDataFrame([], schema) if parts is None else parts.drop("batch")

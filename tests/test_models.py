@@ -108,3 +108,31 @@ def test_smoothing_search_chooses_one(spark, sf001):
     rows = _rows(text_models.nb_smoothing_search(spark, sf001))
     assert sorted(r["smoothing"] for r in rows) == [0.1, 0.5, 1.0, 2.0]
     assert sum(r["chosen"] for r in rows) == 1
+
+
+def test_gradient_passes_compose_to_the_row_by_row_result():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    block = {"x": rng.uniform(0, 10, (101, 1)), "y": rng.uniform(0, 50, 101), "key": np.array([5])}
+    a, b = 0.3, 0.7
+    for i in np.random.default_rng([1, 2, 5]).permutation(101):
+        x, y = block["x"][i, 0], block["y"][i]
+        e = y - a - b * x
+        a, b = a + 2e-4 * e, b + 2e-4 * x * e
+    assert (gradients._pass_map(block, 1e-4, 1, 2) @ [0.3, 0.7, 1.0])[:2] == pytest.approx([a, b])
+
+
+def test_gradient_fit_by_blocks_reaches_the_same_loss(spark, sf0001):
+    (one,) = _rows(gradients.gradient_descent_fit(spark, sf0001, patience=5))
+    (many,) = _rows(gradients.gradient_descent_fit(spark, sf0001, patience=5, rows_per_block=70))
+    assert many["loss"] == pytest.approx(one["loss"], rel=0.05)
+
+
+def test_equal_distances_go_to_the_smaller_ids(spark):
+    from quarry.operators.neighbours import nearest_neighbours
+
+    refs = spark.range(500).selectExpr("id AS ref_id", "array(1.0D, 2.0D) AS features")
+    query = spark.range(1).selectExpr("id AS query_id", "array(1.5D, 2.0D) AS features")
+    near = nearest_neighbours(query, refs, 3, 2, "query_id", "ref_id").orderBy("rank")
+    assert [r["ref_id"] for r in near.collect()] == [0, 1, 2]
