@@ -21,8 +21,8 @@ from quarry.sources.files import libsvm_line, parse_points
 # Number of features of each packed-CSV data set.
 DATASET_WIDTH = {"blobs2": 2, "wine13": 13, "housing13": 13}
 
-_NUMBER_BODY = FINITE_NUMBER[1:-1]
-_PAIR = rf"^[0-9]+:{_NUMBER_BODY}$"
+_NUMBER_BODY = FINITE_NUMBER.removeprefix("^").removesuffix(r"\z")
+_PAIR = rf"^[0-9]+:{_NUMBER_BODY}\z"
 
 # ------------------------------------------------------------------- LIBSVM
 
