@@ -27,7 +27,7 @@ SIZES = (2, 3, 4)
 SPARSE_RATE = 20.0
 UNKNOWN = "und"
 # Rows of the training sample for each language, and the longest text that enters it.
-SAMPLE_ROWS = 400
+SAMPLE_ROWS = 250
 SAMPLE_CHARACTERS = 100_000
 
 
@@ -68,15 +68,21 @@ class LanguageModel:
     temperature: float
     min_score: float
 
+    def scores(self, texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's score for each language, and whether it has letters."""
+        buckets, owners, lettered = subword_buckets([t.lower() for t in texts], letters)
+        n = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
+        return np.stack([np.bincount(owners, weights=column[buckets], minlength=len(texts)) / n for column in self.table], axis=1), lettered
+
     def predict(self, texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Index of the likeliest language (-1 without letters) and its calibrated probability."""
-        lowered = [t.lower() for t in texts]
-        buckets, owners, lettered = subword_buckets(lowered, letters)
-        n = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-        scores = np.stack([np.bincount(owners, weights=column[buckets], minlength=len(texts)) / n for column in self.table], axis=1)
-        best = scores.argmax(axis=1)
-        sure = 1.0 / np.exp((scores - scores.max(axis=1, keepdims=True)) / self.temperature).sum(axis=1)
-        return np.where(lettered, best, -1), np.where(lettered, sure, 0.0)
+        scores, lettered = self.scores(texts, letters)
+        return np.where(lettered, scores.argmax(axis=1), -1), np.where(lettered, certainty(scores, self.temperature), 0.0)
+
+
+def certainty(scores: np.ndarray, temperature: float) -> np.ndarray:
+    """Softmax probability of the best language of each row."""
+    return 1.0 / np.exp((scores - scores.max(axis=1, keepdims=True)) / temperature).sum(axis=1)
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.5, seed: int = 7) -> LanguageModel:
@@ -89,20 +95,19 @@ def train(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.
     held = np.arange(len(texts)) % 5 == 4
     stretches, targets = [], []
     for text, label, out in zip(texts, labels, held):
-        if not out:
-            words = text.lower().split()
-            parts = [" ".join(words[i : i + 40]) for i in range(0, len(words), 40)]
-            stretches.extend(parts)
+        words = [] if out else text.lower().split()
+        parts = [" ".join(words[i : i + 40]) for i in range(0, len(words), 40)]
+        if parts:
+            buckets, owners, _ = subword_buckets(parts, letters)
+            order = np.argsort(owners, kind="stable")
+            stretches.extend(np.split(buckets[order], np.searchsorted(owners[order], np.arange(1, len(parts)))))
             targets.extend([languages.index(label)] * len(parts))
-    buckets, owners, _ = subword_buckets(stretches or [""], letters)
-    order = np.argsort(owners, kind="stable")
-    buckets, bounds = buckets[order], np.searchsorted(owners[order], np.arange(len(stretches) + 1))
     embeddings = rng.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights = np.zeros((DIMENSIONS, len(languages)), dtype=np.float32)
     total, step = epochs * max(1, len(stretches)), 0
     for _ in range(epochs):
         for i in rng.permutation(len(stretches)):
-            own, counts = np.unique(buckets[bounds[i] : bounds[i + 1]], return_counts=True)
+            own, counts = np.unique(stretches[i], return_counts=True)
             step += 1
             if not len(own):
                 continue
@@ -125,16 +130,16 @@ def calibrate(model: LanguageModel, texts: list[str], labels: list[str], letters
     if not texts:
         return model
     truth = np.array([model.languages.index(x) if x in model.languages else -2 for x in labels])
-    best = (np.inf, model)
-    for temperature in np.geomspace(0.05, 20, 25):
-        tried = LanguageModel(model.languages, model.table, float(temperature), 0.0)
-        predicted, score = tried.predict(texts, letters)
-        right = predicted == truth
-        loss = -np.log(np.clip(np.where(right, score, 1 - score), 1e-6, 1)).mean()
-        if loss < best[0]:
-            limit = min(0.5, float(np.quantile(score[right], 0.001))) if right.any() else 0.0
-            best = (loss, LanguageModel(model.languages, model.table, float(temperature), 0.9 * limit))
-    return best[1]
+    scores = np.concatenate([model.scores(texts[i : i + 20], letters)[0] for i in range(0, len(texts), 20)])
+    right = scores.argmax(axis=1) == truth
+
+    def loss(temperature: float) -> float:
+        sure = certainty(scores, temperature)
+        return float(-np.log(np.clip(np.where(right, sure, 1 - sure), 1e-6, 1)).mean())
+
+    temperature = float(min(np.geomspace(0.05, 20, 25), key=loss))
+    limit = min(0.5, float(np.quantile(certainty(scores, temperature)[right], 0.001))) if right.any() else 0.0
+    return replace(model, temperature=temperature, min_score=0.9 * limit)
 
 
 def fit_languages(
