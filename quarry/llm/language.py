@@ -38,12 +38,12 @@ def letter_table() -> np.ndarray:
 
 def subword_buckets(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash buckets of all subwords, the text that each belongs to, and which texts have letters."""
-    joined = np.frombuffer((" " + " ".join(texts) + " ").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    joined = np.frombuffer((" " + " ".join(texts) + " " * max(SIZES)).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     ends = np.cumsum([len(t) + 1 for t in texts])
     letter = letters[joined]
     codes = np.where(letter, joined, 0).astype(np.uint32)
     owner = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    owner = np.concatenate([owner[:1], owner]) if len(owner) else np.zeros(len(joined), dtype=np.int64)
+    owner = np.concatenate([owner[:1], owner, np.repeat(owner[-1:], max(SIZES) - 1)])
     buckets, owners = [], []
     for size in SIZES:
         value = np.zeros(len(codes) - size + 1, dtype=np.uint32)
