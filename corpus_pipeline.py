@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import credentials, language, packing, quality, simhash
+from quarry.llm.lookups import split_by_listing
 from quarry.session import read_table, require_checkpoint_dir
 
 
@@ -30,10 +31,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the document with the smallest id of each group of near-duplicates.
 
     Rows that repeat an id and a text are copies too, and one of them stays.
+    Only documents that may be copies are shuffled with their texts.
     """
-    groups = simhash.similar_groups(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").dropDuplicates(["doc_id", "text"])
+    is_first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    ids = simhash.similar_groups(docs).groupBy("doc_id").agg(F.max(is_first).alias("copy_kept"), F.count("*").alias("n"))
+    copies = ids.where("NOT copy_kept OR n > 1").select("doc_id", "copy_kept").checkpoint()
+    suspects, single = split_by_listing(docs, copies, "doc_id")
+    known = copies.select(F.col("doc_id").alias("copy_id"), "copy_kept")
+    kept = suspects.join(known, F.col("doc_id").eqNullSafe(F.col("copy_id")), "left").where("coalesce(copy_kept, true)")
+    return single.union(kept.select(docs.columns).dropDuplicates(["doc_id", "text"]))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
