@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _STORE = "quarry_worker_store"
 
@@ -26,15 +27,21 @@ def once_per_worker(name: str, build: Callable[[], object]) -> object:
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``max_bytes`` of text (one longer text stays whole)."""
+    """The same rows in slices of about ``max_bytes`` of text (one longer text stays whole).
+
+    Arrow keeps the memory of finished batches for itself, over 100 MB in a long
+    task; it is given back after each batch.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(lengths.astype(np.int64)) // max_bytes
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def text_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
