@@ -196,7 +196,7 @@ def categorical_feature_index(spark: SparkSession, folder: str, max_categories:
     per_feature = per_value.groupBy("dataset", "feature").agg(
         F.count(F.lit(1)).alias("n_values"), F.sum("c").alias("n_nonzero")
     )
-    features = n_lines.select("dataset", "n_lines", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("feature"))
+    features = n_lines.where("width > 0").select("dataset", "n_lines", F.explode(F.sequence(F.lit(1), F.col("width"))).alias("feature"))
     stats = features.join(per_feature, ["dataset", "feature"], "left").select(
         "dataset",
         "feature",
