@@ -67,7 +67,7 @@ class SimpleIndexer(Estimator, HasInputCol, HasOutputCol):
     def _fit(self, dataset: DataFrame) -> SimpleIndexerModel:
         col = self.getInputCol()
         labels = dataset.select(F.col(col).alias("label")).where(F.col("label").isNotNull()).distinct()
-        numbered = number_rows(labels, ["label"], out="index", start=0)
+        numbered = number_rows(labels, ["label"], bucket=F.substring("label", 1, 2), out="index", start=0)
         table = numbered.select("label", F.col("index").cast("double").alias("index")).checkpoint(eager=True)
         model = SimpleIndexerModel(labels=table)
         return self._copyValues(model)

@@ -1,4 +1,4 @@
-"""Joins whose strategy is chosen from a measured size, and positional pairing."""
+"""Joins whose strategy is chosen from a measured size."""
 
 from __future__ import annotations
 
@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ranking import number_rows
-
 # A side is broadcast only when it has at most this many rows (and columns are
 # narrow): every executor then holds a copy.  Larger sides take a shuffle join,
 # where adaptive execution splits skewed keys.
@@ -36,20 +34,3 @@ def join_small(
 def equi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Inner (or other) join on equal keys; Spark picks the strategy."""
     return left.join(right, on, how)
-
-
-def positional_join(
-    left: DataFrame,
-    right: DataFrame,
-    left_order: Sequence[Column | str],
-    right_order: Sequence[Column | str],
-    group: Sequence[str] = (),
-) -> DataFrame:
-    """Pair row i of ``left`` with row i of ``right`` (within each group).
-
-    Rows are numbered on each side by a total order, then joined on the number,
-    so no single task ever holds a whole side.
-    """
-    lhs = number_rows(left, left_order, group, out="_pos")
-    rhs = number_rows(right, right_order, group, out="_pos")
-    return lhs.join(rhs, [*group, "_pos"], "inner")

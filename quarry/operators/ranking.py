@@ -1,12 +1,10 @@
-"""Consecutive row numbers and ranks within groups, without a one-task window.
+"""Consecutive row numbers over whole tables or large groups, without a one-task window.
 
-``row_number().over(Window.orderBy(...))`` moves every row into one partition,
-and ``Window.partitionBy(g)`` puts a hot group into one task.  Here the rows
-are range-partitioned on (group, order), so a hot group spreads over many
-partitions.  One pass counts each partition's rows and the sizes of its first
-and last groups (one small row per partition); the driver turns those few rows
-into offsets; a second pass numbers rows inside each partition and adds the
-offsets.  The result does not depend on how the input was partitioned.
+``row_number()`` over a window without partitions moves every row into one task,
+and a window partitioned by a group does so for a hot group.  Here the caller
+names a bucket for each row that never falls in the order.  Buckets are numbered
+by a window each, and a small table of bucket sizes says how many rows of the
+group come before each bucket.
 
 The order must be total (break every tie), as positions are otherwise not
 repeatable.
@@ -14,152 +12,55 @@ repeatable.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quarry.session import require_checkpoint_dir
+ROWS_PER_BUCKET = 100_000
+MOST_BUCKETS = 16_384
 
-_KEY = "_quarry_group_key"
 
+def even_buckets(df: DataFrame, value: Column, rows_per_bucket: int = ROWS_PER_BUCKET) -> Column:
+    """A bucket number for each row that rises with the number ``value``, all buckets being of like size.
 
-def _summaries(group_key_present: bool):
-    def summarize(batches):
-        pid = TaskContext.get().partitionId()
-        n_rows = 0
-        first_key = last_key = None
-        first_count = last_count = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[_KEY] if group_key_present else pd.Series([""] * len(pdf))
-            if n_rows == 0:
-                first_key = keys.iloc[0]
-            # Count the leading run of the first key, while it is still unbroken.
-            if first_count == n_rows:
-                lead = (keys != first_key).to_numpy()
-                first_count += int(lead.argmax()) if lead.any() else len(keys)
-            tail_key = keys.iloc[-1]
-            diff = (keys != tail_key).to_numpy()[::-1]
-            trailing = int(diff.argmax()) if diff.any() else len(keys)
-            if tail_key == last_key and trailing == len(keys):
-                last_count += trailing
-            else:
-                last_count = trailing
-            last_key = tail_key
-            n_rows += len(pdf)
-        if n_rows:
-            yield pd.DataFrame(
-                {
-                    "pid": [pid],
-                    "n_rows": [n_rows],
-                    "first_key": [first_key],
-                    "first_count": [first_count],
-                    "last_key": [last_key],
-                    "last_count": [last_count],
-                }
-            )
-
-    return summarize
-
-
-def _offsets(rows) -> dict[int, tuple[int, int]]:
-    """Per partition: rows before it, and rows of its first group before it."""
-    offsets: dict[int, tuple[int, int]] = {}
-    rows_before = 0
-    run_key, run_count = None, 0
-    for r in sorted(rows, key=lambda r: r["pid"]):
-        first_before = run_count if r["first_key"] == run_key else 0
-        offsets[r["pid"]] = (rows_before, first_before)
-        rows_before += r["n_rows"]
-        if r["first_key"] == r["last_key"] and r["first_count"] == r["n_rows"]:
-            run_count = first_before + r["n_rows"]
-            run_key = r["first_key"]
-        else:
-            run_key, run_count = r["last_key"], r["last_count"]
-    return offsets
-
+    Their bounds are approximate quantiles over all rows.  Equal values share a
+    bucket, and null goes to the first one.
+    """
+    n_buckets = min(math.ceil(df.count() / rows_per_bucket), MOST_BUCKETS)
+    if n_buckets < 2:
+        return F.lit(0)
+    shares = [i / n_buckets for i in range(1, n_buckets)]
+    cuts = df.agg(F.percentile_approx(value, shares, 10 * n_buckets)).first()[0] or []
+    # Two short searches instead of one long one: first among every step-th cut, then among those that follow it.
+    step = math.isqrt(len(cuts)) + 1
+    lists = [F.split(F.lit(",".join(map(str, c))), ",").cast("array<double>") for c in (cuts, cuts[::step])]
+    number = value.cast("double")
 
-def _numbering(offsets, grouped: bool, start: int, out: str):
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        rows_before, first_before = offsets.get(pid, (0, 0))
-        seen = 0
-        prev_key = None
-        prev_group = -1  # partition-level index of the group of the last row seen
-        run = 0  # rows of that group seen so far in this partition
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            n = len(pdf)
-            if not grouped:
-                first = start + rows_before + seen
-                pdf[out] = range(first, first + n)
-            else:
-                keys = pdf[_KEY]
-                change = keys.ne(keys.shift())
-                change.iloc[0] = seen == 0 or keys.iloc[0] != prev_key
-                starts = change.cumsum().to_numpy()
-                group_index = prev_group + starts
-                local = pdf.groupby(starts).cumcount().to_numpy()
-                local = local + (starts == 0) * run
-                pdf[out] = start + local + (group_index == 0) * first_before
-                tail = int((starts == starts[-1]).sum())
-                run = run + n if starts[-1] == 0 else tail
-                prev_group = int(group_index[-1])
-                prev_key = keys.iloc[-1]
-                pdf = pdf.drop(columns=[_KEY])
-            seen += n
-            yield pdf
+    def smaller(among: Column) -> Column:
+        place = F.array_position(F.sort_array(F.array_append(among, number)), number)
+        return F.coalesce(place - 1, F.lit(0)).cast("int")
 
-    return number
+    first = F.greatest(smaller(lists[1]) - 1, F.lit(0)) * step
+    return first + smaller(F.slice(lists[0], first + 1, F.lit(step)))
 
 
 def number_rows(
-    df: DataFrame,
-    order: Sequence[Column | str],
-    group: Sequence[str] = (),
-    *,
-    out: str = "position",
-    start: int = 1,
-    partitions: int | None = None,
+    df: DataFrame, order: Sequence[Column | str], group: Sequence[str] = (), *, bucket: Column, out: str = "position", start: int = 1
 ) -> DataFrame:
     """Append ``out``: rows numbered from ``start`` by ``order``, restarting per group.
 
     ``order`` is a list of sort expressions forming a total order within each
-    group.  Without ``group`` the numbers run over the whole table.
+    group.  ``bucket`` must not fall in that order; rows that share it are
+    numbered in one task.  Null is a group like any other.  The rows are read
+    twice, the first time for their groups and buckets only.
     """
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group = list(group)
-    sort_exprs = [F.col(g) for g in group] + [F.col(o) if isinstance(o, str) else o for o in order]
-    prepared = df
-    if group:
-        prepared = prepared.withColumn(_KEY, F.to_json(F.struct(*[F.col(g) for g in group])))
-    ordered = prepared.repartitionByRange(partitions, *sort_exprs).sortWithinPartitions(*sort_exprs)
-    # Both passes must see the same partitions, even if an executor is lost in
-    # between, so the sorted rows are written once to the checkpoint folder.
-    require_checkpoint_dir(spark)
-    ordered = ordered.checkpoint(eager=True)
-    summary_schema = T.StructType(
-        [
-            T.StructField("pid", T.IntegerType()),
-            T.StructField("n_rows", T.LongType()),
-            T.StructField("first_key", T.StringType()),
-            T.StructField("first_count", T.LongType()),
-            T.StructField("last_key", T.StringType()),
-            T.StructField("last_count", T.LongType()),
-        ]
-    )
-    keyed = ordered.select(_KEY) if group else ordered.select(F.lit(0).alias("_quarry_dummy"))
-    rows = keyed.mapInPandas(_summaries(bool(group)), summary_schema).collect()
-    offsets = _offsets([r.asDict() for r in rows])
-    out_schema = T.StructType(
-        [f for f in ordered.schema.fields if f.name != _KEY] + [T.StructField(out, T.LongType(), False)]
-    )
-    return ordered.mapInPandas(_numbering(offsets, bool(group), start, out), out_schema)
+    tagged = df.withColumn("_bucket", bucket)
+    key = F.struct(*[F.col(c) for c in (*group, "_bucket")])
+    sizes = tagged.groupBy(*group, "_bucket").agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(*group).orderBy("_bucket")
+    before = sizes.select(key.alias("_key"), (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_key").orderBy(*order))
+    numbered = tagged.withColumn("_key", key).withColumn("_within", within).join(before, "_key")
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_within") + (start - 1)).alias(out))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.keyed import keyed_uniform
 from quarry.functions.parsing import FINITE_NUMBER, parse_finite_number
 from quarry.operators.joins import join_small
-from quarry.operators.ranking import number_rows
+from quarry.operators.ranking import even_buckets, number_rows
 from quarry.session import read_table
 from quarry.sources.files import libsvm_line, parse_points
 
@@ -321,7 +321,7 @@ def run_csv_to_libsvm_job(spark: SparkSession, rows: DataFrame, out_dir: str, re
 def add_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Consecutive numbers from 0 in row_id order, without a single-partition window."""
     rows = read_table(spark, folder, "feature_rows").select("row_id")
-    return number_rows(rows, ["row_id"], out="row_number", start=0)
+    return number_rows(rows, ["row_id"], bucket=even_buckets(rows, F.col("row_id")), out="row_number", start=0)
 
 
 ADD_ROW_IDS_SQL = "SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS row_number FROM feature_rows"

@@ -138,12 +138,12 @@ FROM scored GROUP BY exam_code
 def exam_scores_ranked(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept report with its position inside its exam (score descending).
 
-    Positions come from range partitioning on (exam, order), so an exam holding
-    a third of all rows is numbered by many tasks, not one.
+    Each exam is numbered score by score, so an exam holding a third of all rows
+    is spread over many tasks.
     """
     kept = kept_scores(read_table(spark, folder, "exam_results"))
     order = [F.col("score").desc(), F.col("taken_at"), F.col("student_name"), F.col("loaded_at")]
-    ranked = number_rows(kept, order, ["exam_code"], out="position")
+    ranked = number_rows(kept, order, ["exam_code"], bucket=-F.col("score"))
     return ranked.select("exam_code", "position", "student_name", "score", "taken_at")
 
 

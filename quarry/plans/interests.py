@@ -3,9 +3,8 @@
 Interests compare exactly as written, and each (user, interest) pair counts
 once however often it arrives.  Every job answers for all users or items at
 once.  Pair generation goes through :mod:`quarry.operators.pairs`, which
-splits the hot interest (or a hot user) into blocks, and every ranking goes
-through :func:`quarry.operators.ranking.number_rows`, so no group is ever
-gathered into one task.
+splits the hot interest (or a hot user) into blocks.  Tables of all interests
+are numbered bucket by bucket (:func:`quarry.operators.ranking.number_rows`).
 
 User-based suggestions are computed through item co-occurrence:
 
@@ -39,7 +38,8 @@ def interest_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def popularity(pairs: DataFrame) -> DataFrame:
     """``(interest, n_users, rank)``: rank 1 is the most held, ties by code point."""
     counts = group_sizes(pairs, "interest", "n_users")
-    return number_rows(counts, [F.col("n_users").desc(), F.col("interest")], out="rank")
+    bucket = F.struct(-F.col("n_users"), F.when(F.col("n_users") < 1_000, F.substring("interest", 1, 1)))
+    return number_rows(counts, [F.col("n_users").desc(), F.col("interest")], bucket=bucket, out="rank")
 
 
 def popular_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +92,7 @@ SELECT user_id, CAST(rk AS INTEGER) AS rank, interest, n_users FROM top WHERE rk
 
 def vocabulary(pairs: DataFrame) -> DataFrame:
     """Distinct interests numbered from 0 in code-point order."""
-    return number_rows(pairs.select("interest").distinct(), ["interest"], out="item_id", start=0)
+    return number_rows(pairs.select("interest").distinct(), ["interest"], bucket=F.substring("interest", 1, 2), out="item_id", start=0)
 
 
 def item_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +153,8 @@ USER_SIMILARITY_SQL = f"WITH {_USER_SIM_SQL} SELECT * FROM sim"
 def similar_users(spark: SparkSession, folder: str) -> DataFrame:
     """For every user, all users with positive similarity, ranked best first."""
     sims = user_similarity_pairs(interest_pairs(spark, folder))
-    ranked = number_rows(sims, [F.col("similarity").desc(), F.col("user_b")], ["user_a"], out="rank")
-    return ranked.select("user_a", "rank", "user_b", "similarity")
+    best_first = Window.partitionBy("user_a").orderBy(F.col("similarity").desc(), "user_b")
+    return sims.withColumn("rank", F.row_number().over(best_first).cast("bigint")).select("user_a", "rank", "user_b", "similarity")
 
 
 SIMILAR_USERS_SQL = f"""
@@ -191,8 +191,8 @@ ITEM_SIMILARITY_SQL = f"WITH {_ITEM_SIM_SQL} SELECT * FROM sim"
 def similar_items(spark: SparkSession, folder: str) -> DataFrame:
     """For every interest, all interests with positive similarity, ranked best first."""
     sims = item_similarity_pairs(interest_pairs(spark, folder))
-    ranked = number_rows(sims, [F.col("similarity").desc(), F.col("item_b")], ["item_a"], out="rank")
-    return ranked.select("item_a", "rank", "item_b", "similarity")
+    best_first = Window.partitionBy("item_a").orderBy(F.col("similarity").desc(), "item_b")
+    return sims.withColumn("rank", F.row_number().over(best_first).cast("bigint")).select("item_a", "rank", "item_b", "similarity")
 
 
 SIMILAR_ITEMS_SQL = f"""
@@ -203,9 +203,8 @@ FROM sim
 
 
 def _rank_suggestions(scores: DataFrame) -> DataFrame:
-    rounded = scores.withColumn("_r", F.round("score", RANK_DECIMALS))
-    ranked = number_rows(rounded, [F.col("_r").desc(), F.col("interest")], ["user_id"], out="rank")
-    return ranked.select("user_id", "interest", "score", "rank")
+    best_first = Window.partitionBy("user_id").orderBy(F.round("score", RANK_DECIMALS).desc(), "interest")
+    return scores.withColumn("rank", F.row_number().over(best_first).cast("bigint")).select("user_id", "interest", "score", "rank")
 
 
 def suggest_by_users(pairs: DataFrame) -> DataFrame:
