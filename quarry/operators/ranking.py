@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 100_000
+ROWS_PER_BUCKET = 10_000
 MOST_BUCKETS = 16_384
 
 
