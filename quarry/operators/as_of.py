@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, seen: str = "seen", part: str = "month") -> DataFrame:
     """The rows of ``left``, each with a struct ``seen``: its key's ``right`` row with the latest time not after its own.
 
-    ``seen`` is null where there is none; of several such rows at one time, the
+    ``seen`` is null where there is none, as for a null key; of several such rows at one time, the
     greatest counts.  No row is joined with all rows of its key: both tables are
     read through one window, in order of time.  Windows end with each ``part`` of
     time (as in ``date_trunc``) and hand on their last row, so a key with very
     many rows is spread over several tasks.
     """
     rows = left.select(key, F.col(left_time).alias("_time"), F.struct(*left.columns).alias("_row"))
-    records = right.select(key, F.col(right_time).alias("_time"), F.struct(*right.columns).alias("_seen"))
+    records = right.where(F.col(key).isNotNull()).select(key, F.col(right_time).alias("_time"), F.struct(*right.columns).alias("_seen"))
     both = rows.unionByName(records, allowMissingColumns=True).withColumn("_part", F.date_trunc(part, "_time"))
     latest = F.max(F.when(F.col("_seen").isNotNull(), F.struct("_time", "_seen")))
     earlier = Window.partitionBy(key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -24,5 +24,5 @@ def as_of_join(left: DataFrame, right: DataFrame, key: str, left_time: str, righ
     # At equal times the records come first.
     so_far = Window.partitionBy(key, "_part").orderBy("_time", F.col("_seen").isNull(), "_seen").rowsBetween(Window.unboundedPreceding, 0)
     found = both.withColumn("_own", F.last("_seen", True).over(so_far)).where(F.col("_row").isNotNull())
-    joined = found.join(before.select(key, "_part", "_before"), [key, "_part"])
+    joined = found.join(before.select(key, "_part", "_before"), [key, "_part"], "left")
     return joined.select("_row.*", F.coalesce("_own", "_before._seen").alias(seen))

@@ -50,6 +50,38 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+# Text keeps its spaces, and its quotes are doubled, so that backslashes are ordinary characters.
+# An empty field is null, and a quoted empty one is empty text.  Spark's reader takes both for null unless
+# it may put another value in the place of the latter.
+LOSSLESS_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EMPTY_TEXT = "\ufdd0empty\ufdd0"
+MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+# A CSV file with line breaks in its texts is read by one task, so files must not grow with the table.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_lossless(df: DataFrame, path: str, kind: str) -> None:
+    """A folder of ``json`` or headed ``csv`` files from which :func:`read_lossless` gets back every value."""
+    writer = df.write.options(**MICROSECONDS).option("maxRecordsPerFile", ROWS_PER_FILE)
+    if kind == "csv":
+        writer.options(**LOSSLESS_CSV).csv(path)
+    else:
+        writer.json(path)
+
+
+def read_lossless(spark: SparkSession, path: str, kind: str, schema: T.StructType) -> DataFrame:
+    """The table behind files of :func:`write_lossless`; a record that does not fit the schema is an error."""
+    reader = spark.read.schema(schema).options(**MICROSECONDS).option("mode", "FAILFAST")
+    if kind == "csv":
+        loaded = reader.options(**LOSSLESS_CSV).option("multiLine", "true").option("emptyValue", EMPTY_TEXT).csv(path)
+        texts = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+        return loaded.withColumns({c: F.when(F.col(f"`{c}`") == EMPTY_TEXT, "").otherwise(F.col(f"`{c}`")) for c in texts})
+    return reader.json(path)
+
+
 def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless ``x, y`` lines to ``(x, y, valid)``; see :func:`parse_points`."""
     return parse_points(spark.read.text(path).withColumnRenamed("value", "line"), "line")
