@@ -1,4 +1,4 @@
-"""Restricted Boltzmann machine training on Spark: three update rules, one model.
+"""Restricted Boltzmann machines over 0/1 votes: three update rules, one model.
 
 A model is W (visible x hidden), visible bias a and hidden bias b.  With
 p+ = sigmoid(vW + b), h a 0/1 sample of p+, a reconstruction v- and
@@ -6,68 +6,29 @@ p- = sigmoid(v-W + b), an update over n rows is
 
     W += rate (v'p+ - v-'p-) / n,  a += rate sum(v - v-) / n,  b += rate sum(p+ - p-) / n.
 
-* ``cd``: v- = sigmoid(hW' + a), all rows in every epoch.
-* ``sampled``: v- is a 0/1 sample of sigmoid(hW' + a); update t uses the
-  rows of keyed batch t mod batches.
-* ``pcd``: persistent chains; batches of ``batch_size`` rows are taken in
-  a keyed order and the negative statistics come from the chains.
-
-Full-batch and mini-batch steps sum NumPy statistics over cached blocks of
-rows (:mod:`quarry.ml.loops`): one Spark job per update, or all updates
-inside the task when a single block holds every row; only model-sized
-partial sums come back.  Persistent training runs
-many tiny sequential updates, so rows are cut into keyed shards of bounded
-size; each shard runs its batches in order within one task from the
-current model, and the shard models are averaged, weighted by rows, at the
-end of every epoch (iterative parameter mixing).  With a single shard this
-is exactly the sequential algorithm.
-
-Random draws are keyed: a row's uniforms depend only on the seed, the
-epoch or update number, the row key and the unit, so results do not depend
-on partitioning.
+A row of 16 votes is one of 65,536 patterns.  Spark counts the patterns of all
+rows; the contrastive rules then need no row again.  A pattern's rows fall on the
+few hidden states in one multinomial draw, and a reconstruction depends on the
+hidden state alone, so an update costs the same however many rows there are.
+
+Persistent training takes its batches of a few rows strictly in turn.  Rows are
+sorted by a keyed draw and cut into blocks; one task after another runs the
+batches of its block and hands on model and chains, so the result does not depend
+on the number of blocks.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml.loops import DEFAULT_BLOCK_ROWS, to_blocks
-
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MIX1 = np.uint64(0xBF58476D1CE4E5B9)
-_MIX2 = np.uint64(0x94D049BB133111EB)
-SHARD_ROWS = 50_000
-
-
-def _mix(z: np.ndarray) -> np.ndarray:
-    z = z ^ (z >> np.uint64(30))
-    z = z * _MIX1
-    z = z ^ (z >> np.uint64(27))
-    z = z * _MIX2
-    return z ^ (z >> np.uint64(31))
-
-
-def keyed_uniforms(seed: int, step: int, keys: np.ndarray, units: int, phase: int = 0) -> np.ndarray:
-    """Uniforms in [0, 1) of shape (rows, units), fixed by seed, step, phase, row key and unit."""
-    with np.errstate(over="ignore"):
-        base = _mix(
-            keys.astype(np.int64).view(np.uint64) * _GOLDEN
-            ^ _mix(np.uint64(seed & 0xFFFFFFFF) * _MIX1 + np.uint64(step & 0xFFFFFFFF) * _MIX2 + np.uint64(phase))
-        )
-        unit = np.arange(units, dtype=np.uint64) * _GOLDEN + np.uint64(1)
-        z = _mix(base[:, None] ^ _mix(unit)[None, :])
-    return (z >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-
-
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (1.0 + np.tanh(0.5 * x))
+BLOCK_ROWS = 1_000_000
 
 
 @dataclass
@@ -78,25 +39,18 @@ class RbmModel:
     visible_bias: np.ndarray
     hidden_bias: np.ndarray
 
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The model as rows ``(kind, i, j, value)``; biases use -1 for the missing index."""
+    def rows(self) -> list[tuple[str, int, int, float]]:
+        """``(kind, i, j, value)`` for every parameter; biases use -1 for the missing index."""
         rows = [("weight", i, j, float(v)) for (i, j), v in np.ndenumerate(self.weights)]
         rows += [("visible_bias", i, -1, float(v)) for i, v in enumerate(self.visible_bias)]
-        rows += [("hidden_bias", -1, j, float(v)) for j, v in enumerate(self.hidden_bias)]
-        return spark.createDataFrame(rows, "kind string, i int, j int, value double")
+        return rows + [("hidden_bias", -1, j, float(v)) for j, v in enumerate(self.hidden_bias)]
 
-    @staticmethod
-    def from_rows(rows, visible: int, hidden: int) -> RbmModel:
-        """Rebuild a model from collected ``(kind, i, j, value)`` rows."""
-        m = RbmModel(np.zeros((visible, hidden)), np.zeros(visible), np.zeros(hidden))
-        for r in rows:
-            if r["kind"] == "weight":
-                m.weights[r["i"], r["j"]] = r["value"]
-            elif r["kind"] == "visible_bias":
-                m.visible_bias[r["i"]] = r["value"]
-            else:
-                m.hidden_bias[r["j"]] = r["value"]
-        return m
+    def table(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.rows(), "kind string, i int, j int, value double")
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 * (1.0 + np.tanh(0.5 * x))
 
 
 def init_model(rule: str, visible: int, hidden: int, seed: int) -> RbmModel:
@@ -112,242 +66,119 @@ def init_model(rule: str, visible: int, hidden: int, seed: int) -> RbmModel:
     return RbmModel(rng.normal(0.0, 0.01, (visible, hidden)), np.zeros(visible), np.zeros(hidden))
 
 
-def _stack(pdf: pd.DataFrame, col: str, width: int) -> np.ndarray:
-    if pdf.empty:
-        return np.zeros((0, width))
-    return np.stack(pdf[col].to_numpy()).astype(np.float64).reshape(len(pdf), width)
+def vote_pattern(votes: Column, width: int) -> Column:
+    """The 0/1 array as one number; vote i is bit i."""
+    bits = [F.shiftleft(F.get(votes, i).cast("int"), i) for i in range(width)]
+    return sum(bits[1:], bits[0])
 
 
-def _block_sums(block, model: RbmModel, rule: str, seed: int, step: int, batch: int | None, batches: int):
-    """Summed statistics of one block: v'p+, v-'p-, Σ(v - v-), Σ(p+ - p-), rows and Σ(v - v-)²."""
-    w, a, b = model.weights, model.visible_bias, model.hidden_bias
-    visible, hidden = w.shape
-    keys, v = block["key"], block["x"]
-    if batch is not None:
-        mine = np.floor(keyed_uniforms(seed, -1, keys, 1)[:, 0] * batches).astype(np.int64) == batch
-        keys, v = keys[mine], v[mine]
-    p_pos = _sigmoid(v @ w + b)
-    h = (keyed_uniforms(seed, step, keys, hidden, 1) < p_pos).astype(np.float64)
-    recon = _sigmoid(h @ w.T + a)
-    if rule == "sampled":
-        recon = (keyed_uniforms(seed, step, keys, visible, 2) < recon).astype(np.float64)
-    p_neg = _sigmoid(recon @ w + b)
-    return np.concatenate(
-        [
-            (v.T @ p_pos).ravel(),
-            (recon.T @ p_neg).ravel(),
-            (v - recon).sum(axis=0),
-            (p_pos - p_neg).sum(axis=0),
-            [float(len(v)), float(((v - recon) ** 2).sum())],
-        ]
-    )
-
-
-def _summed(rows: DataFrame, fn) -> np.ndarray:
-    """Sum of the ``sums`` arrays a ``mapInPandas`` function yields per partition."""
-    parts = rows.mapInPandas(fn, "sums array<double>").collect()
-    return np.sum([np.array(r["sums"]) for r in parts], axis=0)
-
-
-def _apply(model: RbmModel, sums: np.ndarray, rate: float) -> float:
-    visible, hidden = model.weights.shape
-    k = visible * hidden
-    vp, vn = sums[:k].reshape(visible, hidden), sums[k : 2 * k].reshape(visible, hidden)
-    dv, dh = sums[2 * k : 2 * k + visible], sums[2 * k + visible : 2 * k + visible + hidden]
-    n, err = sums[-2], sums[-1]
-    if n > 0:
-        model.weights += rate * (vp - vn) / n
-        model.visible_bias += rate * dv / n
-        model.hidden_bias += rate * dh / n
-    return err
-
-
-def prepare_rows(rows: DataFrame, key: str, col: str) -> DataFrame:
-    """Rows as ``(key, v)``, persisted: every update reads the same cached table."""
-    return rows.select(F.col(key).cast("long").alias("key"), F.col(col).alias("v")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-
-
-def fit_contrastive(
-    rows: DataFrame,
-    hidden: int,
-    visible: int,
-    rule: str = "cd",
-    steps: int = 1000,
-    rate: float = 0.1,
-    seed: int = 42,
-    batches: int = 1,
-    model: RbmModel | None = None,
-    rows_per_block: int = DEFAULT_BLOCK_ROWS,
-) -> tuple[RbmModel, list[float]]:
-    """Train with rule ``cd`` (all rows per step) or ``sampled`` (one keyed batch per step).
-
-    ``rows`` holds ``key`` and ``v``.  While one block holds every row the
-    steps run inside that task; otherwise each step is one summing job over
-    the cached blocks.  Both give the same updates.  Returns the model and
-    the reconstruction error of each step.
-    """
-    model = model or init_model(rule, visible, hidden, seed)
-    blocks = to_blocks(rows.withColumn("_none", F.lit(0.0)), "v", "_none", "key", None, rows_per_block, seed)
-
-    def batch_of(step: int) -> int | None:
-        return None if batches <= 1 else step % batches
-
-    if blocks.n_blocks == 1:
-
-        def train(block, start=model):
-            m = RbmModel(start.weights.copy(), start.visible_bias.copy(), start.hidden_bias.copy())
-            errs = [_apply(m, _block_sums(block, m, rule, seed, t, batch_of(t), batches), rate) for t in range(steps)]
-            return m, errs
-
-        (model, errors), = blocks.each(train)
-    else:
-        errors = []
-        for t in range(steps):
-            sums = blocks.total(lambda blk, m=model, t=t: _block_sums(blk, m, rule, seed, t, batch_of(t), batches))
-            errors.append(_apply(model, sums, rate))
-    blocks.release()
-    return model, errors
-
-
-def reconstruction_error(rows: DataFrame, model: RbmModel, seed: int = 42) -> float:
-    """Σ(v - v-)² with the mean-field reconstruction through a sampled hidden layer."""
-    blocks = to_blocks(rows.withColumn("_none", F.lit(0.0)), "v", "_none", "key", None, DEFAULT_BLOCK_ROWS, seed)
-    sums = blocks.total(lambda blk: _block_sums(blk, model, "cd", seed, 10**6, None, 1))
-    blocks.release()
-    return float(sums[-1])
-
-
-# ------------------------------------------------------------ persistent
-
-
-def _pcd_shard(model: RbmModel, chains: np.ndarray, rate: float, batch_size: int, seed: int, epoch: int):
-    """An ``applyInPandas`` function: one shard's batches in keyed order, from the current model."""
-    w0, a0, b0 = model.weights, model.visible_bias, model.hidden_bias
-    visible, hidden = w0.shape
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        w, a, b = w0.copy(), a0.copy(), b0.copy()
-        h_chain = chains.copy()
-        pdf = pdf.sort_values(["order", "key"])
-        keys = pdf["key"].to_numpy(np.int64)
-        v_all = _stack(pdf, "v", visible)
-        shard = int(pdf["shard"].iloc[0]) if len(pdf) else 0
-        n_chains = len(h_chain)
-        for start in range(0, len(v_all), batch_size):
-            v = v_all[start : start + batch_size]
-            step = epoch * 1_000_003 + start
-            p_pos = _sigmoid(v @ w + b)
-            chain_keys = np.arange(n_chains, dtype=np.int64) + shard * 1_000_000
-            v_neg_p = _sigmoid(h_chain @ w.T + a)
-            v_neg = (keyed_uniforms(seed, step, chain_keys, visible, 3) < v_neg_p).astype(np.float64)
-            p_neg = _sigmoid(v_neg @ w + b)
-            w += rate * (v.T @ p_pos / len(v) - v_neg.T @ p_neg / n_chains)
-            b += rate * (p_pos.mean(axis=0) - p_neg.mean(axis=0))
-            a += rate * (v.mean(axis=0) - v_neg.mean(axis=0))
-            h_chain = (keyed_uniforms(seed, step, chain_keys, hidden, 4) < p_neg).astype(np.float64)
-        flat = np.concatenate([w.ravel(), a, b, h_chain.ravel()])
-        return pd.DataFrame({"shard": [shard], "rows": [len(v_all)], "params": [flat.tolist()]})
-
-    return run
-
-
-def pcd_epoch(
-    rows: DataFrame,
-    model: RbmModel,
-    chains: np.ndarray,
-    rate: float,
-    batch_size: int,
-    seed: int,
-    epoch: int,
-    shards: int,
-) -> tuple[RbmModel, np.ndarray]:
-    """One pass over every batch; shard models are averaged by their row counts."""
-    visible, hidden = model.weights.shape
-    tagged = rows.withColumns(
-        {
-            "shard": F.pmod(F.xxhash64(F.lit(seed), F.col("key")), F.lit(shards)),
-            "order": F.xxhash64(F.lit(seed + 1), F.lit(epoch), F.col("key")),
-        }
-    )
-    out = (
-        tagged.groupBy("shard")
-        .applyInPandas(_pcd_shard(model, chains, rate, batch_size, seed, epoch), "shard long, rows long, params array<double>")
-        .collect()
-    )
-    k = visible * hidden
-    total = sum(r["rows"] for r in out)
-    if total == 0:
-        return model, chains
-    acc = np.zeros(k + visible + hidden)
-    new_chains = chains.copy()
-    for r in sorted(out, key=lambda r: r["shard"]):
-        p = np.array(r["params"])
-        acc += p[: k + visible + hidden] * (r["rows"] / total)
-        if r["shard"] == sorted(out, key=lambda r: r["shard"])[0]["shard"]:
-            new_chains = p[k + visible + hidden :].reshape(chains.shape)
-    model = RbmModel(acc[:k].reshape(visible, hidden), acc[k : k + visible], acc[k + visible :])
-    return model, new_chains
-
-
-def shard_count(rows: DataFrame, shard_rows: int = SHARD_ROWS) -> int:
-    """Number of keyed shards so that each holds about ``shard_rows`` rows or fewer."""
-    return max(1, math.ceil(rows.count() / shard_rows))
-
-
-def fit_persistent(
-    rows: DataFrame,
-    hidden: int = 256,
-    visible: int = 16,
-    epochs: int = 10,
-    rate: float = 0.1,
-    batch_size: int = 10,
-    n_chains: int = 10,
-    seed: int = 42,
-    model: RbmModel | None = None,
-    chains: np.ndarray | None = None,
-    shard_rows: int = SHARD_ROWS,
-    first_epoch: int = 0,
-) -> tuple[RbmModel, np.ndarray]:
-    """Persistent contrastive divergence; starts from ``model`` and ``chains`` when given.
-
-    The epoch number seeds the draws, so a continued fit passes the next one.
+def unpack(patterns: np.ndarray, width: int) -> np.ndarray:
+    """The 0/1 rows behind pattern numbers."""
+    return (patterns[:, None] >> np.arange(width) & 1).astype(np.float64)
+
+
+def pattern_counts(patterns: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per ``batch``, in order: the different values of ``pattern`` and how many rows have each."""
+    counts = patterns.groupBy("batch", "pattern").agg(F.count("*").alias("n")).toPandas().sort_values(["batch", "pattern"])
+    return [(part["pattern"].to_numpy(np.int64), part["n"].to_numpy(np.int64)) for _, part in counts.groupby("batch")]
+
+
+def _sample_patterns(rng: np.random.Generator, n: int, chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The patterns of n independent 0/1 rows with the given chance of each one, and their counts."""
+    patterns, counts = np.zeros(1, dtype=np.int64), np.array([n])
+    for unit, chance in enumerate(chances):
+        ones = rng.binomial(counts, chance)
+        patterns, counts = np.concatenate([patterns, patterns | 1 << unit]), np.concatenate([counts - ones, ones])
+        patterns, counts = patterns[counts > 0], counts[counts > 0]
+    return patterns, counts
+
+
+def fit_patterns(
+    batches: Sequence[tuple[np.ndarray, np.ndarray]], hidden: int, visible: int, rule: str = "cd", steps: int = 1000, rate: float = 0.1, seed: int = 42
+) -> RbmModel:
+    """Train on pattern counts; update t uses batch t mod the number of batches.
+
+    With ``cd`` the reconstruction is v- = sigmoid(hW' + a), with ``sampled`` a
+    0/1 sample of it.  Both draw for every row: a pattern's count is dealt over
+    all 2**hidden hidden states, so ``hidden`` must be small.
     """
-    if model is None:
-        model = init_model("pcd", visible, hidden, seed)
-    if chains is None:
-        chains = np.zeros((n_chains, hidden))
-    shards = shard_count(rows, shard_rows)
-    for epoch in range(first_epoch, first_epoch + epochs):
-        model, chains = pcd_epoch(rows, model, chains, rate, batch_size, seed, epoch, shards)
-    return model, chains
-
-
-def free_energy_np(v: np.ndarray, model: RbmModel) -> np.ndarray:
-    """F(v) = -v·a - Σ softplus(vW + b), row by row."""
-    x = v @ model.weights + model.hidden_bias
-    return -(v @ model.visible_bias) - (np.maximum(x, 0) + np.log1p(np.exp(-np.abs(x)))).sum(axis=1)
-
-
-def mean_pseudo_likelihood(rows: DataFrame, model: RbmModel, seed: int = 42) -> float:
-    """Mean over rows of d·ln σ(F(v') - F(v)), v' flipping one keyed random unit."""
-    visible = model.weights.shape[0]
-
-    def run(frames):
-        total, n = 0.0, 0
-        for pdf in frames:
-            keys = pdf["key"].to_numpy(np.int64)
-            v = _stack(pdf, "v", visible)
-            if len(v) == 0:
-                continue
-            unit = np.floor(keyed_uniforms(seed, 0, keys, 1, 5)[:, 0] * visible).astype(np.int64)
-            flipped = v.copy()
-            flipped[np.arange(len(v)), unit] = 1.0 - flipped[np.arange(len(v)), unit]
-            x = free_energy_np(flipped, model) - free_energy_np(v, model)
-            total += float((visible * -(np.maximum(-x, 0) + np.log1p(np.exp(-np.abs(x))))).sum())
-            n += len(v)
-        yield pd.DataFrame({"sums": [[total, float(n)]]})
-
-    s = _summed(rows, run)
-    return s[0] / s[1] if s[1] else float("nan")
+    model = init_model(rule, visible, hidden, seed)
+    w, a, b = model.weights, model.visible_bias, model.hidden_bias
+    states = unpack(np.arange(1 << hidden), hidden)
+    rows = [(unpack(patterns, visible), counts) for patterns, counts in batches]
+    for step in range(steps if rows else 0):
+        rng = np.random.default_rng([seed, step])
+        v, counts = rows[step % len(rows)]
+        n = counts.sum()
+        positive = sigmoid(v @ w + b)
+        chances = np.prod(np.where(states[None] == 1, positive[:, None], 1 - positive[:, None]), axis=2)
+        dealt = rng.multinomial(counts, chances / chances.sum(axis=1, keepdims=True)).sum(axis=0)
+        back, weights = sigmoid(states @ w.T + a), dealt
+        if rule == "sampled":
+            samples = [_sample_patterns(rng, total, chance) for total, chance in zip(dealt, back) if total]
+            back, weights = unpack(np.concatenate([s[0] for s in samples]), visible), np.concatenate([s[1] for s in samples])
+        negative = sigmoid(back @ w + b)
+        w += rate * ((v.T * counts) @ positive - (back.T * weights) @ negative) / n
+        a += rate * (counts @ v - weights @ back) / n
+        b += rate * (counts @ positive - weights @ negative) / n
+    return model
+
+
+def reconstruction_error(patterns: np.ndarray, counts: np.ndarray, model: RbmModel) -> float:
+    """Summed squared difference between all rows and sigmoid(p+W' + a)."""
+    v = unpack(patterns, len(model.visible_bias))
+    back = sigmoid(sigmoid(v @ model.weights + model.hidden_bias) @ model.weights.T + model.visible_bias)
+    return float(counts @ ((v - back) ** 2).sum(axis=1))
+
+
+@dataclass
+class PersistentRbm:
+    """A model with its persistent chains (hidden states) and the number of updates made."""
+
+    model: RbmModel
+    chains: np.ndarray
+    updates: int = 0
+    seed: int = 42
+
+    @staticmethod
+    def start(hidden: int, visible: int, n_chains: int = 10, seed: int = 42) -> PersistentRbm:
+        return PersistentRbm(init_model("pcd", visible, hidden, seed), np.zeros((n_chains, hidden)), 0, seed)
+
+    def update(self, patterns: np.ndarray, counts: np.ndarray | None = None, rate: float = 0.1) -> None:
+        """One update from a batch of vote patterns; visible, then hidden states of the chains are drawn anew."""
+        w, a, b = self.model.weights, self.model.visible_bias, self.model.hidden_bias
+        rng = np.random.default_rng([self.seed, self.updates])
+        v = unpack(patterns, len(a))
+        share = np.full(len(v), 1 / len(v)) if counts is None else counts / counts.sum()
+        positive = sigmoid(v @ w + b)
+        back = (rng.random((len(self.chains), len(a))) < sigmoid(self.chains @ w.T + a)).astype(np.float64)
+        negative = sigmoid(back @ w + b)
+        w += rate * ((v.T * share) @ positive - back.T @ negative / len(back))
+        a += rate * (share @ v - back.mean(axis=0))
+        b += rate * (share @ positive - negative.mean(axis=0))
+        self.chains = (rng.random(negative.shape) < negative).astype(np.float64)
+        self.updates += 1
+
+    def fit_epoch(self, rows: DataFrame, epoch: int = 0, rate: float = 0.1, batch_size: int = 10, block_rows: int = BLOCK_ROWS) -> PersistentRbm:
+        """The state after one pass over (``key``, ``pattern``) in batches, in an order drawn for the epoch."""
+        spark = rows.sparkSession
+        drawn = rows.select(F.xxhash64(F.lit(self.seed), F.lit(epoch), "key").alias("order"), "pattern")
+        blocks = max(1, math.ceil(rows.count() / block_rows))
+        ordered = drawn.repartitionByRange(blocks, "order", "pattern").sortWithinPartitions("order", "pattern")
+        patterns = ordered.rdd.mapPartitions(lambda part: [np.array([r["pattern"] for r in part], dtype=np.int64)])
+        patterns.persist(StorageLevel.MEMORY_AND_DISK)
+        state, rest = self, np.zeros(0, dtype=np.int64)
+
+        def run(part):
+            waiting = np.concatenate([rest, *part])
+            whole = len(waiting) // batch_size * batch_size
+            for start in range(0, whole, batch_size):
+                state.update(waiting[start : start + batch_size], rate=rate)
+            return [(state, waiting[whole:])]
+
+        for block in range(patterns.getNumPartitions()):
+            ((state, rest),) = spark.sparkContext.runJob(patterns, run, [block])
+        patterns.unpersist()
+        if len(rest):
+            state.update(rest, rate=rate)
+        return state

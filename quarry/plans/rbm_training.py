@@ -14,58 +14,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.ml.rbm import RbmModel, fit_contrastive, fit_persistent, prepare_rows
+from quarry.functions.keyed import keyed_uniform
+from quarry.ml.rbm import PersistentRbm, RbmModel, fit_patterns, pattern_counts, vote_pattern
 from quarry.plans.votes import WIDTH, is_valid_votes, valid_votes
-from quarry.session import require_checkpoint_dir
-from quarry.streaming.snapshots import file_stream
+from quarry.streaming.snapshots import file_stream, job_folder, latest_snapshot, run_available
 
+PERSISTENT_HIDDEN = 256
+STATE_SCHEMA = "kind string, i int, j int, value double"
 
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return prepare_rows(valid_votes(spark, folder), "user_id", "v")
+
+def vote_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid votes as (``key``, ``pattern``)."""
+    return valid_votes(spark, folder).select(F.col("user_id").alias("key"), vote_pattern(F.col("v"), WIDTH).alias("pattern"))
+
+
+def rbm_train_cd_patterns(spark: SparkSession, folder: str, epochs: int = 1000, seed: int = 42) -> DataFrame:
+    """2 hidden units, full-batch one-step contrastive divergence, rate 0.1, from the counts of vote patterns.
+
+    User ids and row order play no part.
+    """
+    counts = pattern_counts(vote_patterns(spark, folder).withColumn("batch", F.lit(0)))
+    return fit_patterns(counts, 2, WIDTH, "cd", epochs, 0.1, seed).table(spark)
 
 
 def rbm_train_cd(spark: SparkSession, folder: str, epochs: int = 1000, seed: int = 42) -> DataFrame:
     """2 hidden units, full-batch one-step contrastive divergence, rate 0.1."""
-    model, _ = fit_contrastive(_rows(spark, folder), 2, WIDTH, "cd", epochs, 0.1, seed)
-    return model.table(spark)
+    return rbm_train_cd_patterns(spark, folder, epochs, seed)
 
 
 def rbm_train_sampled(
     spark: SparkSession, folder: str, iterations: int = 1000, batches: int = 10, seed: int = 42
 ) -> DataFrame:
     """2 hidden units, sampled reconstructions, one keyed mini-batch per update, rate 0.1."""
-    model, _ = fit_contrastive(_rows(spark, folder), 2, WIDTH, "sampled", iterations, 0.1, seed, batches)
-    return model.table(spark)
+    batch = F.floor(keyed_uniform(seed, F.col("key")) * batches)
+    counts = pattern_counts(vote_patterns(spark, folder).withColumn("batch", batch))
+    return fit_patterns(counts, 2, WIDTH, "sampled", iterations, 0.1, seed).table(spark)
 
 
 def rbm_train_pcd(spark: SparkSession, folder: str, epochs: int = 10, seed: int = 42) -> DataFrame:
     """256 hidden units, persistent contrastive divergence, batches of 10, 10 chains, 10 epochs."""
-    model, _ = fit_persistent(_rows(spark, folder), 256, WIDTH, epochs, 0.1, 10, 10, seed)
-    return model.table(spark)
-
-
-class RbmState:
-    """A model and its persistent chains, updated in place by :func:`partial_fit`."""
-
-    def __init__(self, hidden: int = 256, visible: int = WIDTH, seed: int = 42):
-        self.hidden, self.visible, self.seed = hidden, visible, seed
-        self.model: RbmModel | None = None
-        self.chains: np.ndarray | None = None
-        self.updates = 0
-
-    def partial_fit(self, rows: DataFrame, rate: float = 0.1, batch_size: int = 10) -> None:
-        """One persistent update per batch of ``rows``; initialises the model on first use."""
-        self.model, self.chains = fit_persistent(
-            rows, self.hidden, self.visible, 1, rate, batch_size, 10, self.seed, self.model, self.chains, first_epoch=self.updates
-        )
-        self.updates += 1
+    rows = vote_patterns(spark, folder)
+    state = PersistentRbm.start(PERSISTENT_HIDDEN, WIDTH, seed=seed)
+    for epoch in range(epochs):
+        state = state.fit_epoch(rows, epoch)
+    return state.model.table(spark)
 
 
 def rbm_partial_fit(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """The model after one incremental pass over every batch of the valid votes."""
-    state = RbmState(seed=seed)
-    state.partial_fit(_rows(spark, folder))
-    return state.model.table(spark)
+    state = PersistentRbm.start(PERSISTENT_HIDDEN, WIDTH, seed=seed)
+    return state.fit_epoch(vote_patterns(spark, folder)).model.table(spark)
 
 
 VOTES_SCHEMA = T.StructType(
@@ -73,49 +71,51 @@ VOTES_SCHEMA = T.StructType(
 )
 
 
-def stream_training(
-    spark: SparkSession,
-    source: str,
-    checkpoint: str,
-    state: RbmState,
-    files_per_trigger: int = 1,
-) -> RbmState:
-    """Read votes as a file stream and apply one persistent update pass per micro-batch.
+def save_state(spark: SparkSession, state: PersistentRbm, path: str, batch_id: int) -> None:
+    """Store model, chains and number of updates as the state after one micro-batch."""
+    rows = state.model.rows() + [("chain", i, j, float(v)) for (i, j), v in np.ndenumerate(state.chains)]
+    rows.append(("updates", -1, -1, float(state.updates)))
+    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, f"batch={batch_id}"))
+
+
+def load_state(spark: SparkSession, path: str, seed: int, before: int | None = None) -> PersistentRbm | None:
+    """The state after the last micro-batch (before the given one), or ``None``."""
+    values = latest_snapshot(spark, path, STATE_SCHEMA, before).toPandas()
+    if values.empty:
+        return None
+
+    def matrix(kind: str) -> np.ndarray:
+        part = values[values["kind"] == kind].sort_values(["i", "j"])
+        return part["value"].to_numpy().reshape(part["i"].nunique(), -1)
+
+    model = RbmModel(matrix("weight"), matrix("visible_bias").ravel(), matrix("hidden_bias").ravel())
+    return PersistentRbm(model, matrix("chain"), int(matrix("updates")[0, 0]), seed)
 
-    The stream's checkpoint records which files were consumed, so a restart
-    continues where it stopped; the model after each micro-batch is written
-    next to it, keyed by batch id, so a replayed batch overwrites its own row.
+
+def run_rbm_stream_training(spark: SparkSession, folder: str, work: str, seed: int = 42) -> DataFrame:
+    """Stream the votes; each micro-batch makes one persistent update from all its rows.
+
+    Every micro-batch starts from the state stored after the one before it and
+    stores its own.  A run on the same ``work`` folder therefore goes on where
+    the last one stopped, and a micro-batch that is replayed counts once.
     """
-    model_dir = os.path.join(checkpoint, "model")
+    states = os.path.join(work, "state")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(is_valid_votes(F.col("likes"))).select(
-            F.col("user_id").cast("long").alias("key"), F.col("likes").cast("array<double>").alias("v")
-        )
-        if rows.isEmpty():
-            return
-        state.partial_fit(rows)
-        state.model.table(batch.sparkSession).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(model_dir, f"batch={batch_id}")
-        )
-
-    query = (
-        file_stream(spark, source, "taste_votes", VOTES_SCHEMA, files_per_trigger)
-        .writeStream.foreachBatch(update)
-        .option("checkpointLocation", os.path.join(checkpoint, "stream"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return state
+        session = batch.sparkSession
+        valid = batch.where(is_valid_votes(F.col("likes")))
+        counts = pattern_counts(valid.select(F.lit(0).alias("batch"), vote_pattern(F.col("likes"), WIDTH).alias("pattern")))
+        if counts:
+            state = load_state(session, states, seed, before=batch_id) or PersistentRbm.start(PERSISTENT_HIDDEN, WIDTH, seed=seed)
+            state.update(*counts[0])
+            save_state(session, state, states, batch_id)
+
+    votes = file_stream(spark, folder, "taste_votes", VOTES_SCHEMA)
+    run_available(votes.writeStream.foreachBatch(update), os.path.join(work, "checkpoint"))
+    state = load_state(spark, states, seed)
+    return state.model.table(spark) if state else spark.createDataFrame([], STATE_SCHEMA)
 
 
 def rbm_stream_training(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """The model after streaming every taste-vote file through incremental updates."""
-    import uuid
-
-    checkpoint = os.path.join(require_checkpoint_dir(spark), f"rbm-stream-{uuid.uuid4().hex}")
-    state = stream_training(spark, folder, checkpoint, RbmState(seed=seed))
-    if state.model is None:
-        return spark.createDataFrame([], "kind string, i int, j int, value double")
-    return state.model.table(spark)
+    return run_rbm_stream_training(spark, folder, job_folder(spark, "rbm-stream"), seed)

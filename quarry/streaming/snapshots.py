@@ -63,10 +63,12 @@ def _read_parts(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The snapshot with the highest batch id, or an empty table if none was written."""
+def latest_snapshot(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The snapshot with the highest batch id (below ``before``, if given), or an empty table if none was written."""
     snaps = _read_parts(spark, path)
     if snaps is None:
         return spark.createDataFrame([], schema)
+    if before is not None:
+        snaps = snaps.where(F.col("batch") < before)
     last = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == last).drop("batch")
