@@ -55,15 +55,14 @@ SELECT interest, n_users, row_number() OVER (ORDER BY n_users DESC, interest) AS
 """
 
 
-def popular_new_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """For every user, the k most popular interests the user does not hold.
+def most_popular_new(pairs: DataFrame, k: int) -> DataFrame:
+    """(``user_id``, ``rank``, ``interest``, ``n_users``): for every user, the k most popular interests it lacks.
 
     A user holding n interests finds its answer among the k + n most popular,
     so each user contributes k + n candidate ranks (linear in the input).
     The popularity table is joined by rank, broadcast after a size check; the
     top k per user is a grouped limit that Spark applies before the shuffle.
     """
-    pairs = interest_pairs(spark, folder).cache()
     ranked = popularity(pairs).cache()
     held = group_sizes(pairs, "user_id", "n_held")
     candidates = held.select(
@@ -76,6 +75,11 @@ def popular_new_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame
     return top.select("user_id", F.col("pos").cast("int").alias("rank"), "interest", "n_users")
 
 
+def popular_new_items(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """For every user, the k most popular interests the user does not hold."""
+    return most_popular_new(interest_pairs(spark, folder).cache(), k)
+
+
 POPULAR_NEW_ITEMS_SQL = f"""
 WITH {_PAIRS_SQL}, c AS (SELECT interest, count(*) AS n_users FROM p GROUP BY 1),
 r AS (SELECT interest, n_users, row_number() OVER (ORDER BY n_users DESC, interest) AS pop FROM c),
