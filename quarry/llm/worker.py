@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -18,19 +19,28 @@ def once_per_worker(name: str, build: Callable[[], object]) -> object:
 
     Functions reach workers by value, so their module globals last for one task
     only.  Loaded models and word caches are kept here instead, and later tasks
-    of the same worker find them ready.
+    of the same worker find them ready.  A worker keeps one value: when a job
+    asks for another, the last job's is dropped.
     """
     store = sys.modules.setdefault(_STORE, types.ModuleType(_STORE))
-    if not hasattr(store, name):
-        setattr(store, name, build())
-    return getattr(store, name)
+    if getattr(store, "name", None) != name:
+        store.name = store.value = None
+        store.name, store.value = name, build()
+    return store.value
+
+
+def release_memory() -> None:
+    """Give back memory that Arrow and the C library keep after use, over 100 MB in a long task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+    if trim:
+        trim(0)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``max_bytes`` of text (one longer text stays whole).
 
-    Arrow keeps the memory of finished batches for itself, over 100 MB in a long
-    task; it is given back after each batch.
+    Unused memory is given back after each batch.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -41,7 +51,7 @@ def small_batches(batches: Iterator[pa.RecordBatch], text: str, max_bytes: int =
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
         del batch
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def text_codes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
