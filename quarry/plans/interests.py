@@ -273,15 +273,16 @@ FROM sc WHERE score > 0
 """
 
 
-def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, rsd: float = 0.005) -> DataFrame:
-    """The k interests with the most distinct users, by HyperLogLog++ counts.
+def approx_popular_interests(spark: SparkSession, folder: str, k: int = 100, log_registers: int = 16) -> DataFrame:
+    """The k interests with the most distinct users, by HyperLogLog sketches.
 
-    No (user, interest) de-duplication shuffle: each task keeps one small
-    sketch per interest, and sketches merge.  ``rsd`` is the typical error of a
-    count; at the default of 0.5%, four typical errors are still within 2%.
+    No (user, interest) de-duplication shuffle: each task keeps one sketch per
+    interest, and sketches merge.  A sketch of few users is a short list; with
+    2**16 registers the typical error of a large count is 0.4%.
     """
     raw = read_table(spark, folder, "interests")
-    est = raw.groupBy("interest").agg(F.approx_count_distinct("user_id", rsd).alias("est_users"))
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(log_registers)))
+    est = raw.groupBy("interest").agg(users.alias("est_users"))
     top = est.orderBy(F.col("est_users").desc(), F.col("interest")).limit(k)
     # At most k rows reach this window.
     w = Window.orderBy(F.col("est_users").desc(), F.col("interest"))
