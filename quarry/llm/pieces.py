@@ -124,7 +124,7 @@ class MergeVocabulary:
 
         Line ends never merge with anything, so the units joined by them give
         the library one text whose ids must be the units' ids, joined likewise.
-        A unit on which the two differ takes the library's ids.
+        A unit on which the two differ is an error that names it.
         """
         short = sorted((u for u in units if 1 < len(u) <= SHORT_UNIT and self.characters.issuperset(u)), key=len)
         order = [*short, *units.difference(short)]
@@ -133,7 +133,9 @@ class MergeVocabulary:
         line_end, plain = self.merge("\n"), [u.replace(SPACE, " ") for u in order]
         lead = self.merge(SPACE) + line_end
         if array("I", self.library.encode("\n" + "\n".join(plain))).tobytes() != lead + line_end.join(encoded):
-            encoded = [array("I", self.library.encode("\n" + text)).tobytes()[len(lead) :] for text in plain]
+            for text, ids in zip(plain, encoded):
+                if array("I", self.library.encode("\n" + text)).tobytes()[len(lead) :] != ids:
+                    raise ValueError(f"the merge rules encode {text!r} unlike the library")
         self.known.update(zip(order, encoded))
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -77,7 +77,7 @@ def shard_search(shared, neighbours: int, opened: float) -> Callable[[pd.DataFra
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         query_ids, points = shared.value
-        shard = shard.sort_values("id", ignore_index=True)
+        shard = shard.drop_duplicates("id").sort_values("id", ignore_index=True)
         ids, vectors = shard["id"].to_numpy(), matrix(shard["vector"])
         parts = []
         for query_id, point, rows_ in zip(query_ids, points, HashForest(vectors).candidates(points, opened * len(ids))):
@@ -108,6 +108,7 @@ def nearest_neighbours(
     copies spread out, and each shard has its forest.  Queries come in blocks of
     bounded size, which every shard searches.  Vectors that cannot be compared
     (see ``usable_vectors``) take no part; without candidates a query gives no row.
+    Rows that repeat an id are taken to be copies and count once.
     """
     spark = rows.sparkSession
     require_checkpoint_dir(spark)
@@ -120,7 +121,7 @@ def nearest_neighbours(
     schema = f"query_id {key_type}, id {key_type}, score double"
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(blocks)) == block).toPandas()
+        asked = queries.where(F.pmod(F.xxhash64("id", F.lit(7)), F.lit(blocks)) == block).toPandas().drop_duplicates("id")
         if asked.empty:
             continue
         shared = spark.sparkContext.broadcast((asked["id"].to_numpy(), matrix(asked["vector"])))
