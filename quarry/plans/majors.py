@@ -18,13 +18,13 @@ def students_by_name(students: DataFrame) -> DataFrame:
 
 
 def exam_percentages(results: DataFrame, catalog: DataFrame) -> DataFrame:
-    """(``name``, ``taken_at``, ``percent``) for each different report with a score and a known exam."""
+    """Each different report with a score and a known exam, cleaned, with its ``percent`` of the exam's maximum."""
     cleaned = results.select(
         trimmed_upper(F.col("exam_code")).alias("exam_code"), trimmed_lower(F.col("student_name")).alias("name"), "score", "taken_at", "loaded_at"
     ).dropDuplicates()
     exams = catalog.where("max_score > 0").select("exam_code", "max_score")
     percent = 100 * F.col("score") / F.col("max_score")
-    return cleaned.where("score >= 0").join(exams, "exam_code").select("name", "taken_at", percent.alias("percent"))
+    return cleaned.where("score >= 0").join(exams, "exam_code").withColumn("percent", percent).drop("max_score")
 
 
 def exam_scores_by_major(spark: SparkSession, folder: str) -> DataFrame:
