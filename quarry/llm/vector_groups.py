@@ -1,6 +1,7 @@
 """Near-duplicate embeddings by search in a robust-pruned graph.
 
 Vectors go to the shards of several nearby centres, so that near copies meet.
+How many is set by made pairs at the linking angle: nearly all must share a centre.
 Each shard links its vectors into a flat graph: pruned neighbour lists, built on
 overlapping parts and united.  Every vector searches the graph from the parts'
 medoids and from itself.  The search widens while it finds vectors in range, and
@@ -28,13 +29,14 @@ from quarry.session import read_table, require_checkpoint_dir
 
 MIN_COSINE = 0.9
 SHARD_ROWS = 400
-MAX_CENTRES = 512
-SAMPLE_ROWS = 2_000
-OVERLAP = 2
+MAX_CENTRES = 4_096
+SAMPLE_ROWS = 8_000
+PARTS = 2
 DEGREE = 12
 ALPHA = 1.2
 BEAM = 16
 MIN_RECALL = 0.98
+MIN_SHARED = 0.99
 
 
 def choose_centres(sample: np.ndarray, wanted: int, apart: float, near: float) -> np.ndarray:
@@ -52,6 +54,25 @@ def choose_centres(sample: np.ndarray, wanted: int, apart: float, near: float) -
     return sample[chosen]
 
 
+def shards_needed(points: np.ndarray, centres: np.ndarray, min_cosine: float) -> int:
+    """To how many nearest centres each vector must go for nearly all linked pairs to share one.
+
+    Measured on made pairs: each point and a copy of it, turned by the largest
+    linked angle towards another point.  The more centres there are, the more
+    of them a pair needs.
+    """
+    others = np.roll(points, 1, axis=0)
+    others = others - (others * points).sum(axis=1)[:, None] * points
+    length = np.linalg.norm(others, axis=1)
+    points, others = points[length > 1e-6], others[length > 1e-6] / length[length > 1e-6][:, None]
+    needed = []
+    for i in range(0, len(points), 500):
+        turned = min_cosine * points[i : i + 500] + math.sqrt(1 - min_cosine**2) * others[i : i + 500]
+        ranks = [np.argsort(np.argsort(-(side @ centres.T), axis=1), axis=1) for side in (points[i : i + 500], turned)]
+        needed.extend(np.maximum(*ranks).min(axis=1) + 1)
+    return max(2, int(np.quantile(needed, MIN_SHARED, method="higher"))) if needed else 2
+
+
 def pruned_neighbours(vectors: np.ndarray, degree: int = DEGREE, alpha: float = ALPHA) -> np.ndarray:
     """Robust pruning within one part: a neighbour is taken unless one taken before is much nearer to it.
 
@@ -73,7 +94,7 @@ def build_graph(vectors: np.ndarray, part_rows: int = 128) -> tuple[np.ndarray,
     """Neighbour lists (padded with -1) united over overlapping parts, and the parts' medoids."""
     n = len(vectors)
     heads = vectors[np.linspace(0, n - 1, max(1, n // part_rows)).astype(int)]
-    near = np.argsort(-(vectors @ heads.T), axis=1)[:, :OVERLAP]
+    near = np.argsort(-(vectors @ heads.T), axis=1)[:, :PARTS]
     linked, medoids = np.zeros((n, n), dtype=bool), []
     for part in range(len(heads)):
         rows = np.flatnonzero((near == part).any(axis=1))
@@ -122,7 +143,8 @@ def audited_links(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, min
     """Linked (query, vector) rows, itself excluded.
 
     Some of all queries, and of those with links, are compared with every
-    vector; the beam widens until the search finds nearly all their links.
+    vector; the beam widens until the search finds nearly all links of the
+    average query, however few it has.
     """
     graph, medoids = build_graph(vectors)
     beam = BEAM
@@ -131,7 +153,10 @@ def audited_links(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, min
         linked = np.flatnonzero(found.sum(axis=1) > (own >= 0))
         sample = np.unique([i for rows in (np.arange(len(queries)), linked) if len(rows) for i in rows[:: max(1, len(rows) // 24)]])
         exact = queries[sample] @ vectors.T >= min_cosine
-        if beam >= len(vectors) or (found[sample] & exact).sum() >= MIN_RECALL * exact.sum():
+        exact[np.flatnonzero(own[sample] >= 0), own[sample][own[sample] >= 0]] = False
+        links = exact.sum(axis=1)
+        shares = (found[sample] & exact).sum(axis=1)[links > 0] / links[links > 0]
+        if beam >= len(vectors) or not len(shares) or shares.mean() >= MIN_RECALL:
             break
         beam *= 4
     inside = own >= 0
@@ -181,6 +206,7 @@ def near_vector_groups(
     points = matrix(sampled.sort_values("id")["vector"])
     points /= np.linalg.norm(points, axis=1)[:, None]
     centres = choose_centres(points, min(MAX_CENTRES, -(-n // shard_rows)), math.cos(2 * half + 1e-6), in_ball)
+    overlap = shards_needed(points[(points @ centres.T).max(axis=1) < in_ball], centres, min_cosine)
 
     def assign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -192,7 +218,7 @@ def near_vector_groups(
             ball = np.where(cosines.max(axis=1) >= in_ball, cosines.argmax(axis=1), -1)
             ring = cosines >= near_ball
             plain = np.zeros_like(ring)
-            np.put_along_axis(plain, np.argsort(-cosines, axis=1)[:, :OVERLAP], True, axis=1)
+            np.put_along_axis(plain, np.argsort(-cosines, axis=1)[:, :overlap], True, axis=1)
             plain[ball >= 0] = False
             member = np.arange(len(centres)) == ball[:, None]
             shards = [np.flatnonzero(s).tolist() for s in ring | plain | member]
