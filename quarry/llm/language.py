@@ -3,7 +3,12 @@
 A text is the average of its subwords' embeddings: letter sequences of two to
 four characters within a word and its borders, hashed into buckets.  Training
 is stochastic gradient descent in numpy over a bounded sample of labelled
-texts.  A temperature and a rejection limit are set on texts held out of it.
+texts.  A temperature and rejection limits are set on texts held out of it.
+
+The softmax is sure of any text, also of one in a language that it never saw.
+So a text must also consist of subwords that are common in the language found.
+How many is learned from held-out texts, each judged as if its own language were
+not among those learned.
 """
 
 from __future__ import annotations
@@ -29,6 +34,10 @@ UNKNOWN = "und"
 # Rows of the training sample for each language, and the longest text that enters it.
 SAMPLE_ROWS = 250
 SAMPLE_CHARACTERS = 100_000
+# Share of a language's running subwords that its common ones make up.
+COMMON_SHARE = 0.9
+# A short text is given this many common subwords in advance, so that a few rare names do not reject it.
+GIVEN_SUBWORDS = 20
 
 
 def letter_table() -> np.ndarray:
@@ -61,23 +70,32 @@ def subword_buckets(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray,
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, each bucket's contribution to their scores, temperature and the least accepted score."""
+    """Languages, each bucket's contribution to their scores, which buckets are common in each, and the limits."""
 
     languages: list[str]
     table: np.ndarray
-    temperature: float
-    min_score: float
+    common: np.ndarray
+    temperature: float = 1.0
+    min_score: float = 0.0
+    min_common: float = 0.0
 
-    def scores(self, texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's score for each language, and whether it has letters."""
+    def scores(self, texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's score for each language, its share of subwords common there, and whether it has letters."""
         buckets, owners, lettered = subword_buckets([t.lower() for t in texts], letters)
-        n = np.maximum(np.bincount(owners, minlength=len(texts)), 1)
-        return np.stack([np.bincount(owners, weights=column[buckets], minlength=len(texts)) / n for column in self.table], axis=1), lettered
+        n = np.bincount(owners, minlength=len(texts))
+
+        def sums(table: np.ndarray) -> np.ndarray:
+            return np.stack([np.bincount(owners, weights=column[buckets], minlength=len(texts)) for column in table], axis=1)
 
-    def predict(self, texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of the likeliest language (-1 without letters) and its calibrated probability."""
-        scores, lettered = self.scores(texts, letters)
-        return np.where(lettered, scores.argmax(axis=1), -1), np.where(lettered, certainty(scores, self.temperature), 0.0)
+        shares = (sums(self.common) + GIVEN_SUBWORDS) / (n + GIVEN_SUBWORDS)[:, None]
+        return sums(self.table) / np.maximum(n, 1)[:, None], shares, lettered
+
+    def predict(self, texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index of the likeliest language (-1 without letters), its calibrated probability, and whether to accept it."""
+        scores, shares, lettered = self.scores(texts, letters)
+        best, sure = scores.argmax(axis=1), certainty(scores, self.temperature)
+        accepted = lettered & (sure >= self.min_score) & (shares[np.arange(len(texts)), best] >= self.min_common)
+        return np.where(lettered, best, -1), np.where(lettered, sure, 0.0), accepted
 
 
 def certainty(scores: np.ndarray, temperature: float) -> np.ndarray:
@@ -85,12 +103,21 @@ def certainty(scores: np.ndarray, temperature: float) -> np.ndarray:
     return 1.0 / np.exp((scores - scores.max(axis=1, keepdims=True)) / temperature).sum(axis=1)
 
 
+def common_buckets(counts: np.ndarray) -> np.ndarray:
+    """The most frequent buckets, which together make up ``COMMON_SHARE`` of all counts."""
+    order = np.argsort(-counts, kind="stable")
+    common = np.zeros(len(counts), dtype=bool)
+    common[order[: np.searchsorted(np.cumsum(counts[order]), COMMON_SHARE * counts.sum()) + 1]] = True
+    return common
+
+
 def train(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.5, seed: int = 7) -> LanguageModel:
     """Fit on short stretches of the texts; every fifth text is held out for calibration."""
     letters = letter_table()
     languages = sorted(set(labels))
     if len(languages) < 2:
-        return LanguageModel(languages or [UNKNOWN], np.zeros((max(1, len(languages)), BUCKETS), np.float32), 1.0, 0.0)
+        nothing = np.zeros((1, BUCKETS), np.float32)
+        return LanguageModel(languages or [UNKNOWN], nothing, nothing.astype(bool))
     rng = np.random.default_rng(seed)
     held = np.arange(len(texts)) % 5 == 4
     stretches, targets = [], []
@@ -121,16 +148,24 @@ def train(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 0.
             back = weights @ error
             weights -= now * np.outer(hidden, error).astype(np.float32)
             embeddings[own] -= np.float32(now * SPARSE_RATE) * np.outer(share, back)
-    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T), 1.0, 0.0)
+    counts = np.zeros((len(languages), BUCKETS))
+    for stretch, target in zip(stretches, targets):
+        np.add.at(counts[target], stretch, 1)
+    model = LanguageModel(languages, np.ascontiguousarray((embeddings @ weights).T), np.stack([common_buckets(c) for c in counts]))
     return calibrate(model, [t for t, out in zip(texts, held) if out], [x for x, out in zip(labels, held) if out], letters)
 
 
 def calibrate(model: LanguageModel, texts: list[str], labels: list[str], letters: np.ndarray) -> LanguageModel:
-    """Choose the temperature of least log loss, and a rejection limit that keeps right predictions."""
+    """Choose the temperature of least log loss, and limits that keep right predictions.
+
+    The least share of common subwords is what 99% of the texts stay below in
+    every language but their own, unless texts rightly predicted lie there too.
+    """
     if not texts:
         return model
     truth = np.array([model.languages.index(x) if x in model.languages else -2 for x in labels])
-    scores = np.concatenate([model.scores(texts[i : i + 20], letters)[0] for i in range(0, len(texts), 20)])
+    parts = [model.scores(texts[i : i + 20], letters) for i in range(0, len(texts), 20)]
+    scores, shares = (np.concatenate([part[k] for part in parts]) for k in (0, 1))
     right = scores.argmax(axis=1) == truth
 
     def loss(temperature: float) -> float:
@@ -138,8 +173,13 @@ def calibrate(model: LanguageModel, texts: list[str], labels: list[str], letters
         return float(-np.log(np.clip(np.where(right, sure, 1 - sure), 1e-6, 1)).mean())
 
     temperature = float(min(np.geomspace(0.05, 20, 25), key=loss))
-    limit = min(0.5, float(np.quantile(certainty(scores, temperature)[right], 0.001))) if right.any() else 0.0
-    return replace(model, temperature=temperature, min_score=0.9 * limit)
+    if not right.any():
+        return replace(model, temperature=temperature)
+    tie = min(0.5, float(np.quantile(certainty(scores, temperature)[right], 0.001)))
+    own = shares[right, truth[right]]
+    elsewhere = np.where(np.arange(len(model.languages)) == truth[:, None], 0.0, shares).max(axis=1)
+    min_common = min(float(np.quantile(elsewhere[right], 0.99)), 0.9 * float(np.quantile(own, 0.001)))
+    return replace(model, temperature=temperature, min_score=0.9 * tie, min_common=min_common)
 
 
 def fit_languages(
@@ -147,8 +187,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Train on about ``sample_rows`` texts of each language, chosen by a hash of their ids.
 
-    Rows with a null text or label, or a text over 100,000 characters, stay out
-    of the sample.
+    Rows with a null text or label stay out of the sample.  Of a text over
+    100,000 characters, a stretch of that length enters it, from a place chosen
+    by a hash of the id.
     """
     rows = labelled.select(
         F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"), F.col(label_column).cast("string").alias("label")
@@ -157,7 +198,10 @@ def fit_languages(
     if not counts:
         return train([], [])
     rates = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, sample_rows / n))])
-    chosen = rows.where((keyed_uniform(23, F.col("id")) < F.element_at(rates, F.col("label"))) & (F.length("text") <= SAMPLE_CHARACTERS))
+    start = 1 + F.floor(keyed_uniform(31, F.col("id")) * F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(0))).cast("int")
+    chosen = rows.where(keyed_uniform(23, F.col("id")) < F.element_at(rates, F.col("label"))).withColumn(
+        "text", F.substring("text", start, F.lit(SAMPLE_CHARACTERS))
+    )
     sample = chosen.toPandas().sort_values(["id", "text"])
     return train(sample["text"].tolist(), sample["label"].tolist())
 
@@ -166,18 +210,20 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_column:
     """The rows with ``lang_pred``, ``lang_score`` and ``lang_accepted`` appended; each whole text counts.
 
     A null text, or one without letters, is ``und`` with score 0 and not
-    accepted.  Columns of these three names are replaced.
+    accepted.  Nor is a text with few subwords that are common in the language
+    found, as one in a language that was not learned; a model of fewer than two
+    languages accepts every text with letters.  Repeated rows are judged alike, and
+    an empty table gives an empty one.  Columns of these three names are replaced.
     """
     kept = documents.select([F.col(f"`{c}`") for c in documents.columns if c not in {"lang_pred", "lang_score", "lang_accepted"}])
-    shared = documents.sparkSession.sparkContext.broadcast(model.table)
-    settings = replace(model, table=model.table[:, :0])
+    shared = documents.sparkSession.sparkContext.broadcast((model.table, model.common))
+    settings = replace(model, table=model.table[:, :0], common=model.common[:, :0])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        letters, fitted = once_per_worker("letters", letter_table), replace(settings, table=shared.value)
+        letters, fitted = once_per_worker("letters", letter_table), replace(settings, table=shared.value[0], common=shared.value[1])
         for batch in small_batches(batches, text_column, 1 << 20):
-            found, score = fitted.predict([t or "" for t in batch.column(text_column).to_pylist()], letters)
+            found, score, accepted = fitted.predict([t or "" for t in batch.column(text_column).to_pylist()], letters)
             named = [fitted.languages[i] if i >= 0 else UNKNOWN for i in found]
-            accepted = (found >= 0) & (score >= fitted.min_score)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(named, pa.string()), pa.array(score, pa.float64()), pa.array(accepted)],
                 [*batch.schema.names, "lang_pred", "lang_score", "lang_accepted"],
