@@ -110,7 +110,7 @@ def run_rbm_stream_training(spark: SparkSession, folder: str, work: str, seed: i
             state.update(*counts[0])
             save_state(session, state, states, batch_id)
 
-    votes = file_stream(spark, folder, "taste_votes", VOTES_SCHEMA)
+    votes = file_stream(spark, folder, "taste_votes", VOTES_SCHEMA, files_per_trigger=1)
     run_available(votes.writeStream.foreachBatch(update), os.path.join(work, "checkpoint"))
     state = load_state(spark, states, seed)
     return state.model.table(spark) if state else spark.createDataFrame([], STATE_SCHEMA)

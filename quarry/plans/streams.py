@@ -82,7 +82,7 @@ def exam_score_statistics(reports: DataFrame) -> DataFrame:
     )
 
 
-def run_exam_score_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int = 1) -> DataFrame:
+def run_exam_score_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the running exam statistics on ``work``; return the current result."""
     stream = file_stream(spark, folder, "exam_results", EXAM_RESULTS_SCHEMA, files_per_trigger)
     stats = exam_score_statistics(_cleaned_reports(stream))

@@ -70,3 +70,14 @@ def test_daily_stream_resumes_between_files(spark, sf0001, tmp_path):
 def test_a_day_closes_seven_days_after_its_end(spark):
     windows = spark.sql("SELECT * FROM VALUES (10, timestamp'1970-01-12'), (12, timestamp'1970-01-19 00:00:01') AS t(day_number, newest_load)")
     assert [r["day_number"] for r in streams.closed_days(windows).collect()] == [10]
+
+
+@pytest.mark.parametrize(
+    ("job", "result"),
+    [
+        (streams.run_exam_score_stream, "result"),
+    ],
+)
+def test_small_files_share_a_micro_batch(spark, parts, tmp_path, job, result):
+    job(spark, parts, str(tmp_path))
+    assert [f.name for f in (tmp_path / result).glob("batch=*")] == ["batch=0"]
