@@ -122,7 +122,7 @@ def closed_days(windows: DataFrame) -> DataFrame:
 
 
 def run_daily_exam_activity_stream(
-    spark: SparkSession, folder: str, work: str, files_per_trigger: int = 1, ended: bool = True
+    spark: SparkSession, folder: str, work: str, files_per_trigger: int | None = None, ended: bool = True
 ) -> DataFrame:
     """Run (or resume) the daily windows; return the days that are final.
 

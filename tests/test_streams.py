@@ -76,6 +76,7 @@ def test_a_day_closes_seven_days_after_its_end(spark):
     ("job", "result"),
     [
         (streams.run_exam_score_stream, "result"),
+        (streams.run_daily_exam_activity_stream, "result"),
     ],
 )
 def test_small_files_share_a_micro_batch(spark, parts, tmp_path, job, result):
