@@ -147,7 +147,7 @@ def daily_exam_activity_stream(spark: SparkSession, folder: str) -> DataFrame:
     return run_daily_exam_activity_stream(spark, folder, job_folder(spark, "daily-exam-stream"))
 
 
-def run_interest_popularity_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int = 1) -> DataFrame:
+def run_interest_popularity_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the interest reach counts; return the current result.
 
     Late rows are accepted whenever they come, so a (user, interest) pair must
