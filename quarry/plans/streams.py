@@ -180,7 +180,7 @@ def interest_popularity_stream(spark: SparkSession, folder: str) -> DataFrame:
 STUDENT_COLUMNS = ["student_id", "name", "age", "gpa", "gender", "major", "updated_at"]
 
 
-def run_student_roster_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int = 1) -> DataFrame:
+def run_student_roster_stream(spark: SparkSession, folder: str, work: str, files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the roster upsert; return the current roster.
 
     The state store keeps, per student, the record with the latest

@@ -78,6 +78,7 @@ def test_a_day_closes_seven_days_after_its_end(spark):
         (streams.run_exam_score_stream, "result"),
         (streams.run_daily_exam_activity_stream, "result"),
         (streams.run_interest_popularity_stream, "reach"),
+        (streams.run_student_roster_stream, "roster"),
     ],
 )
 def test_small_files_share_a_micro_batch(spark, parts, tmp_path, job, result):
