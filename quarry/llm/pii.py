@@ -17,7 +17,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import keyed_uniform
 from quarry.llm.trees import Split, read_trees, tree_column
 from quarry.session import read_table
 
@@ -39,7 +38,6 @@ WRITTEN_ADDRESS = r"(?i)[a-z0-9._%+-]{1,64}+\x20?[\[(]at[\])]\x20?[a-z0-9-]{1,63
 CONTEXT_CHARACTERS = 24
 CONTEXT_WORDS = r"(?i)\b(?:phone|tel|mobile|call|fax|card|visa|account|mail|contact|e-?mail)\b"
 BLOCK = 256
-SAMPLE_ROWS = 5_000
 PRECISION = 0.95
 
 SPANS = "array<struct<start: int, end: int, value: string>>"
@@ -171,7 +169,7 @@ def loose_forms(kind: str, value: Column) -> list[tuple[str, Column, float]]:
     ]
 
 
-def loose_examples(sample: DataFrame, text_column: str) -> DataFrame:
+def loose_examples(found: DataFrame, text_column: str) -> DataFrame:
     """(``id``, ``features``, ``label``) of the loose forms of all strict spans, each in its own context."""
     text = F.col(text_column)
 
@@ -193,41 +191,42 @@ def loose_examples(sample: DataFrame, text_column: str) -> DataFrame:
 
         return F.flatten(F.transform(f"{kind}_spans", rewrite))
 
-    made = sample.select("id", F.explode(F.concat(*map(examples, STRICT))).alias("made")).select("id", "made.*")
+    made = found.select("id", F.explode(F.concat(*map(examples, STRICT))).alias("made")).select("id", "made.*")
     inside = F.filter(candidates(F.col("text")), lambda p: (p["start"] < F.col("end")) & (F.col("start") < p["end"]))
     return made.select("id", F.explode(inside).alias("c"), "label").select("id", "c.features", "label")
 
 
 def train_selector(
-    documents: DataFrame, sample_rows: int = SAMPLE_ROWS, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text"
 ) -> tuple[list[tuple[float, Split | float]], float]:
     """Boosted trees for candidates, and the score from which they are precise enough.
 
-    They learn from about ``sample_rows`` documents.  The strict spans there are
-    rewritten into loose forms, which the strict patterns miss, and keep their
-    context.  Candidates that overlap no strict span count as no personal data.
+    They learn from all documents.  The strict spans there are rewritten into
+    loose forms, which the strict patterns miss, and keep their context.
+    Candidates that overlap no strict span count as no personal data.  Those with
+    equal features are one row, weighted by their number.
     The threshold is the lowest at which 95% of the held-out candidates selected
     are right; without one, none is added.
     """
-    rate = sample_rows / max(1, documents.count())
-    chosen = documents.where(keyed_uniform(41, F.col(id_column)) < rate).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = with_spans(chosen)
+    found = with_spans(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     strict = F.concat(*(F.col(f"{kind}_spans") for kind in STRICT))
     others = F.filter("proposed", lambda p: ~_overlaps(p, strict))
+    held = F.coalesce(F.crc32(F.col("id").cast("string")) % 4 == 0, F.lit(False))
     rows = (
-        sample.select("id", F.explode(others).alias("c"))
+        found.select("id", F.explode(others).alias("c"))
         .select("id", "c.features", F.lit(0.0).alias("label"))
-        .union(loose_examples(sample, "text"))
+        .union(loose_examples(found, "text"))
+        .groupBy(held.alias("held"), "features", "label")
+        .agg(F.count("*").cast("double").alias("n"))
         .checkpoint()
     )
-    held = F.coalesce(F.crc32(F.col("id").cast("string")) % 4 == 0, F.lit(False))
-    seen = rows.where(~held)
+    seen = rows.where("NOT held")
     if seen.agg(F.countDistinct("label")).first()[0] < 2:
         return [], float("inf")
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=13).fit(seen.select(array_to_vector("features").alias("features"), "label"))
+    model = GBTClassifier(maxIter=8, maxDepth=3, seed=13, weightCol="n").fit(seen.select(array_to_vector("features").alias("features"), "label", "n"))
     trees = read_trees(model)
     score = F.round(ensemble_score(trees, F.col("features")), 3).alias("score")
-    counts = rows.where(held).select(score, "label").groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    counts = rows.where("held").select(score, "label", "n").groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("right"), F.sum("n").alias("n"))
     right = total = 0.0
     threshold = float("inf")
     for row in counts.orderBy(F.desc("score")).collect():
