@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from quarry.plans import classifiers, clusters, gradients, models, rbm_training, text_models
@@ -136,3 +139,14 @@ def test_equal_distances_go_to_the_smaller_ids(spark):
     query = spark.range(1).selectExpr("id AS query_id", "array(1.5D, 2.0D) AS features")
     near = nearest_neighbours(query, refs, 3, 2, "query_id", "ref_id").orderBy("rank")
     assert [r["ref_id"] for r in near.collect()] == [0, 1, 2]
+
+
+def test_neighbours_of_large_blocks_need_little_memory():
+    from quarry.operators.neighbours import _cell_neighbours
+
+    sides = [pd.DataFrame({name: range(n), "features": list(np.random.default_rng(n).random((n, 2)))}) for name, n in (("query_id", 256), ("ref_id", 50_000))]
+    tracemalloc.start()
+    near = _cell_neighbours(3, 2)(*sides)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(near) == 3 * 256 and peak < 100e6
