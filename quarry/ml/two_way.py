@@ -7,11 +7,16 @@ column with few values stays close to the mean.
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows in one block; a task makes its blocks one after the other, so its memory does not follow its share of the rows.
+ROWS_PER_BLOCK = 10_000
+
 
 def column_ratings(cells: DataFrame, n_columns: int, tolerance: float = 1e-12) -> tuple[float, np.ndarray]:
     """The overall mean and the rating of each column from 0 to ``n_columns`` - 1.
@@ -24,8 +29,8 @@ def column_ratings(cells: DataFrame, n_columns: int, tolerance: float = 1e-12) -
     by_row = cells.groupBy("row").agg(F.collect_list(F.struct("column", "n", "total")).alias("cells"))
 
     def block(rows):
-        own = [[(c["column"], c["n"], c["total"]) for c in r["cells"]] for r in rows]
-        if own:
+        rows = iter(rows)
+        while own := [[(c["column"], c["n"], c["total"]) for c in r["cells"]] for r in islice(rows, ROWS_PER_BLOCK)]:
             column, n, total = map(np.array, zip(*(c for row in own for c in row)))
             row = np.repeat(np.arange(len(own)), [len(row) for row in own])
             # The part of a row's sum that its own rating leaves unexplained.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from quarry.ml import two_way
 from quarry.plans import difficulty, histories
 
 
@@ -24,3 +25,12 @@ def test_adjusted_scores_solve_the_least_squares(spark, sf0001):
     for kind, column in sides:
         counts = reports.groupby(column)["percent"].agg(["count", "mean"])
         assert all(rows[kind, name]["n_scores"] == c and np.isclose(rows[kind, name]["mean_percent"], float(m)) for name, c, m in counts.itertuples())
+
+
+def test_ratings_do_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    cells = spark.range(300).selectExpr("id % 70 AS row", "CAST(id % 7 + id DIV 70 AS INT) AS column", "1L AS n", "CAST(id * id % 97 AS DOUBLE) AS total")
+    cells = cells.dropDuplicates(["row", "column"]).checkpoint()
+    mean, ratings = two_way.column_ratings(cells, 11)
+    monkeypatch.setattr(two_way, "ROWS_PER_BLOCK", 3)
+    again, same = two_way.column_ratings(cells, 11)
+    assert np.isclose(mean, again) and np.allclose(ratings, same)
