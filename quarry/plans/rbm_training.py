@@ -20,6 +20,8 @@ from quarry.plans.votes import WIDTH, is_valid_votes, valid_votes
 from quarry.streaming.snapshots import file_stream, job_folder, latest_snapshot, run_available
 
 PERSISTENT_HIDDEN = 256
+# Each file has at most 65,536 vote patterns, so these bound what one micro-batch counts.
+FILES_PER_TRIGGER = 16
 STATE_SCHEMA = "kind string, i int, j int, value double"
 
 
@@ -93,9 +95,10 @@ def load_state(spark: SparkSession, path: str, seed: int, before: int | None = N
 
 
 def run_rbm_stream_training(spark: SparkSession, folder: str, work: str, seed: int = 42) -> DataFrame:
-    """Stream the votes; each micro-batch makes one persistent update from all its rows.
+    """Stream the votes; each file makes one persistent update from all its rows, older files first.
 
-    Every micro-batch starts from the state stored after the one before it and
+    Several files share a micro-batch, since starting one and storing its state
+    takes far longer than an update.  Every micro-batch starts from the state stored after the one before it and
     stores its own.  A run on the same ``work`` folder therefore goes on where
     the last one stopped, and a micro-batch that is replayed counts once.
     """
@@ -104,14 +107,16 @@ def run_rbm_stream_training(spark: SparkSession, folder: str, work: str, seed: i
     def update(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         valid = batch.where(is_valid_votes(F.col("likes")))
-        counts = pattern_counts(valid.select(F.lit(0).alias("batch"), vote_pattern(F.col("likes"), WIDTH).alias("pattern")))
+        counts = pattern_counts(valid.select(F.col("file").alias("batch"), vote_pattern(F.col("likes"), WIDTH).alias("pattern")))
         if counts:
             state = load_state(session, states, seed, before=batch_id) or PersistentRbm.start(PERSISTENT_HIDDEN, WIDTH, seed=seed)
-            state.update(*counts[0])
+            for patterns, n in counts:
+                state.update(patterns, n)
             save_state(session, state, states, batch_id)
 
-    votes = file_stream(spark, folder, "taste_votes", VOTES_SCHEMA, files_per_trigger=1)
-    run_available(votes.writeStream.foreachBatch(update), os.path.join(work, "checkpoint"))
+    votes = file_stream(spark, folder, "taste_votes", VOTES_SCHEMA, files_per_trigger=FILES_PER_TRIGGER)
+    file = F.format_string("%020d %s", F.unix_micros("_metadata.file_modification_time"), "_metadata.file_path")
+    run_available(votes.select("likes", file.alias("file")).writeStream.foreachBatch(update), os.path.join(work, "checkpoint"))
     state = load_state(spark, states, seed)
     return state.model.table(spark) if state else spark.createDataFrame([], STATE_SCHEMA)
 

@@ -62,3 +62,11 @@ def test_stream_training_goes_on_after_a_stop(spark, sf0001, tmp_path):
     resumed = _values(rbm_training.run_rbm_stream_training(spark, str(tmp_path), str(tmp_path / "stopped")))
     assert first != resumed == _values(rbm_training.run_rbm_stream_training(spark, str(tmp_path), str(tmp_path / "whole")))
     assert rbm_training.load_state(spark, str(tmp_path / "stopped" / "state"), 42).updates == 2
+
+
+def test_stream_training_takes_several_files_into_one_micro_batch(spark, sf0001, tmp_path):
+    votes = spark.read.parquet(f"{sf0001}/taste_votes.parquet")
+    votes.repartition(3).write.parquet(str(tmp_path / "taste_votes.parquet"))
+    rbm_training.run_rbm_stream_training(spark, str(tmp_path), str(tmp_path / "work"))
+    assert rbm_training.load_state(spark, str(tmp_path / "work" / "state"), 42).updates == 3
+    assert len(list((tmp_path / "work" / "state").glob("batch=*"))) == 1
