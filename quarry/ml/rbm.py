@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1_000_000
+UNPACKED_BATCHES = 10_000
 
 
 @dataclass
@@ -159,6 +160,33 @@ class PersistentRbm:
         self.chains = (rng.random(negative.shape) < negative).astype(np.float64)
         self.updates += 1
 
+    def update_in_turn(self, patterns: np.ndarray, batch_size: int, rate: float = 0.1) -> None:
+        """One :meth:`update` for each ``batch_size`` patterns, which must fill all batches.
+
+        Batch and chains share one matrix, with a column of ones for the hidden
+        biases, so an update takes half as many array operations.
+        """
+        w, a, n = np.vstack([self.model.weights, self.model.hidden_bias]), self.model.visible_bias, batch_size
+        visible, chains = len(a), self.chains.copy()
+        states = np.ones((n + len(chains), visible + 1))
+        rates = np.repeat([rate / n, -rate / len(chains)], [n, len(chains)])[:, None]
+        votes = unpack(patterns, visible)
+        for start in range(0, len(votes), n):
+            rng = np.random.default_rng([self.seed, self.updates])
+            states[:n, :-1] = votes[start : start + n]
+            states[n:, :-1] = rng.random((len(chains), visible)) < sigmoid(chains @ w[:-1].T + a)
+            hidden = states @ w
+            hidden *= 0.5
+            np.tanh(hidden, out=hidden)
+            hidden += 1.0
+            hidden *= 0.5
+            change = states * rates
+            w += change.T @ hidden
+            a += change[:, :-1].sum(axis=0)
+            chains[:] = rng.random(chains.shape) < hidden[n:]
+            self.updates += 1
+        self.model.weights[:], self.model.hidden_bias[:], self.chains = w[:-1], w[-1], chains
+
     def fit_epoch(self, rows: DataFrame, epoch: int = 0, rate: float = 0.1, batch_size: int = 10, block_rows: int = BLOCK_ROWS) -> PersistentRbm:
         """The state after one pass over (``key``, ``pattern``) in batches, in an order drawn for the epoch."""
         spark = rows.sparkSession
@@ -167,13 +195,15 @@ class PersistentRbm:
         ordered = drawn.repartitionByRange(blocks, "order", "pattern").sortWithinPartitions("order", "pattern")
         patterns = ordered.rdd.mapPartitions(lambda part: [np.array([r["pattern"] for r in part], dtype=np.int64)])
         patterns.persist(StorageLevel.MEMORY_AND_DISK)
+        # All blocks are sorted side by side; only the updates wait for each other.
+        patterns.count()
         state, rest = self, np.zeros(0, dtype=np.int64)
 
         def run(part):
             waiting = np.concatenate([rest, *part])
             whole = len(waiting) // batch_size * batch_size
-            for start in range(0, whole, batch_size):
-                state.update(waiting[start : start + batch_size], rate=rate)
+            for start in range(0, whole, batch_size * UNPACKED_BATCHES):
+                state.update_in_turn(waiting[start : min(whole, start + batch_size * UNPACKED_BATCHES)], batch_size, rate)
             return [(state, waiting[whole:])]
 
         for block in range(patterns.getNumPartitions()):

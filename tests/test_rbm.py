@@ -70,3 +70,14 @@ def test_stream_training_takes_several_files_into_one_micro_batch(spark, sf0001,
     rbm_training.run_rbm_stream_training(spark, str(tmp_path), str(tmp_path / "work"))
     assert rbm_training.load_state(spark, str(tmp_path / "work" / "state"), 42).updates == 3
     assert len(list((tmp_path / "work" / "state").glob("batch=*"))) == 1
+
+
+def test_updates_in_turn_equal_single_updates():
+    patterns = np.random.default_rng(3).integers(0, 65_536, 200)
+    single, in_turn = (rbm.PersistentRbm.start(8, 16) for _ in range(2))
+    for start in range(0, 200, 10):
+        single.update(patterns[start : start + 10])
+    in_turn.update_in_turn(patterns, 10)
+    assert single.updates == in_turn.updates == 20 and (single.chains == in_turn.chains).all()
+    for name in ("weights", "visible_bias", "hidden_bias"):
+        assert np.allclose(getattr(single.model, name), getattr(in_turn.model, name), atol=1e-12)
