@@ -28,8 +28,9 @@ from quarry.session import read_table
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 16_384
-CACHED_WORDS = 500_000
-SIDE_BY_SIDE = 2_000
+# Words are remembered in two halves; the older is dropped when the recent one has this many.
+RECENT_WORDS = 140_000
+SIDE_BY_SIDE = 5_000
 LONGEST_MERGED = 24
 CLOSING_SIGNS = b".,!?;:%$&#|"
 UPPER_TO_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -53,6 +54,7 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(definition)
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
         self.known: dict[bytes, bytes] = {b"": b""}
+        self.older: dict[bytes, bytes] = {}
         # Symbols are bytes, written as printable characters; a word's last one carries the word end.
         ids = self.tokenizer.get_vocab()
         shown = {b: chr(b) for b in (*range(33, 127), *range(161, 173), *range(174, 256))}
@@ -73,11 +75,19 @@ class WordTokens:
         symbols[np.arange(len(words)), lengths - 1] = self.last[[w[-1] for w in words]]
         return self.merger.merge(symbols, lengths)
 
+    def _new(self, words: set[bytes]) -> set[bytes]:
+        """The words without known ids; those in the older half move to the recent one."""
+        missing = words.difference(self.known)
+        new = missing.difference(self.older)
+        met = missing - new
+        self.known.update(zip(met, map(self.older.__getitem__, met)))
+        return new
+
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words: plain letters by the merge rules, anything else by the tokenizer itself."""
         stems = {w: w.rstrip(CLOSING_SIGNS) for w in words}
         letters = {s for s in set(stems.values()) if len(s) <= LONGEST_MERGED and _is_plain(s)}
-        order = sorted(letters.difference(self.known), key=len)
+        order = sorted(self._new(letters), key=len)
         for i in range(0, len(order), SIDE_BY_SIDE):
             part = order[i : i + SIDE_BY_SIDE]
             self.known.update(zip(part, self._merge(part)))
@@ -93,16 +103,16 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [None if self.special.search(t) else t.encode("utf-8", "replace").translate(UPPER_TO_LOWER).split() for t in texts]
-        known = self.known
-        seen = set().union(*(w for w in words if w is not None))
-        new = seen.difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            known[b""] = b""
-            new = seen
-        self._learn(new)
-        return [self._ids(t) if w is None else b"".join([known[x] for x in w]) for t, w in zip(texts, words)]
+        plain = [None if self.special.search(t) else t.encode("utf-8", "replace").translate(UPPER_TO_LOWER) for t in texts]
+        if len(self.known) > RECENT_WORDS:
+            self.older, self.known = self.known, {b"": b""}
+        # Splitting twice is cheap, and only different words are held at once.
+        seen: set[bytes] = set()
+        for text in plain:
+            seen.update((text or b"").split())
+        self._learn(self._new(seen))
+        known = self.known.__getitem__
+        return [self._ids(t) if p is None else b"".join(map(known, p.split())) for t, p in zip(texts, plain)]
 
 
 def _is_plain(word: bytes) -> bool:
