@@ -25,3 +25,24 @@ def test_best_items_are_found_in_one_pass_over_all_groups_of_items(spark, monkey
     assert {tuple(r) for r in best.collect()} == expected
     plan = best._jdf.queryExecution().executedPlan().toString()
     assert not [line for line in plan.splitlines() if "Exchange" in line and "include_held" in line]
+
+
+def test_all_new_items_are_ranked_without_a_shuffle_of_scores(spark, monkeypatch):
+    monkeypatch.setattr(item_scores, "ROWS_AT_ONCE", 25)
+    rng = np.random.default_rng(6)
+    links = np.triu(rng.integers(0, 3, (20, 20)) * (rng.random((20, 20)) < 0.4), 1) / 4.0
+    links += links.T
+    holdings = [sorted({int(i) for i in rng.integers(0, 20, 4)}) for _ in range(60)]
+    held = spark.createDataFrame([(u, i, 0.5) for u, items in enumerate(holdings) for i in items], "owner bigint, item bigint, weight double")
+    table = spark.createDataFrame([(i, j, float(links[i, j])) for i, j in zip(*map(np.ndarray.tolist, np.nonzero(links)))], "held bigint, item bigint, link double")
+    expected = set()
+    for user, items in enumerate(holdings):
+        scores = links[items].sum(axis=0) / 2
+        order = [i for i in sorted(range(20), key=lambda i: (-scores[i], i)) if scores[i] > 0 and i not in items]
+        expected |= {(user, i, scores[i], rank) for rank, i in enumerate(order, 1)}
+    ranked = item_scores.new_items(held, table, 20)
+    assert {tuple(r) for r in ranked.collect()} == expected
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "score" in line]
+    monkeypatch.setattr(item_scores, "MOST_LINKS", 0)
+    assert {tuple(r) for r in item_scores.new_items(held, table, 20).collect()} == expected
