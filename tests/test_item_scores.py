@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from quarry.operators import item_scores
+from quarry.plans import interests
 
 
 def test_best_items_are_found_in_one_pass_over_all_groups_of_items(spark, monkeypatch):
@@ -46,3 +48,13 @@ def test_all_new_items_are_ranked_without_a_shuffle_of_scores(spark, monkeypatch
     assert not [line for line in plan.splitlines() if "Exchange" in line and "score" in line]
     monkeypatch.setattr(item_scores, "MOST_LINKS", 0)
     assert {tuple(r) for r in item_scores.new_items(held, table, 20).collect()} == expected
+
+
+def test_user_based_suggestions_are_not_shuffled_once_scored(spark, tmp_path):
+    rows = [(1, "a"), (1, "b"), (2, "b"), (2, "c"), (3, "c"), (3, "c")]
+    spark.createDataFrame(rows, "user_id bigint, interest string").write.parquet(str(tmp_path / "interests.parquet"))
+    found = interests.user_based_suggestions(spark, str(tmp_path))
+    scores = {(r.user_id, r.interest, r.rank): r.score for r in found.collect()}
+    assert scores == pytest.approx({(1, "c", 1): 0.5, (2, "a", 1): 0.5, (3, "b", 1): 0.5**0.5})
+    after_scoring, _, _ = found._jdf.queryExecution().executedPlan().toString().partition("MapInArrow")
+    assert after_scoring and "hashpartitioning" not in after_scoring
