@@ -29,6 +29,31 @@ def test_best_items_are_found_in_one_pass_over_all_groups_of_items(spark, monkey
     assert not [line for line in plan.splitlines() if "Exchange" in line and "include_held" in line]
 
 
+def test_links_given_as_common_owners_count_as_cosines(spark, monkeypatch):
+    monkeypatch.setattr(item_scores, "CELLS_AT_ONCE", 60)  # 5 items at a time
+    rng = np.random.default_rng(7)
+    holds = np.zeros((50, 12))
+    for owner in holds:
+        owner[rng.integers(0, 12, 4)] = 1
+    shared = holds.T @ holds * (1 - np.eye(12))
+    cosines = shared / np.sqrt(np.outer(holds.sum(axis=0), holds.sum(axis=0)))
+    held = spark.createDataFrame([(u, i, 1.0) for u, i in zip(*map(np.ndarray.tolist, np.nonzero(holds)))], "owner bigint, item bigint, weight double")
+    cells = list(zip(*map(np.ndarray.tolist, np.nonzero(shared))))
+    counts = spark.createDataFrame([(i, j, int(shared[i, j])) for i, j in cells], "held bigint, item bigint, link bigint")
+    links = spark.createDataFrame([(i, j, float(cosines[i, j])) for i, j in cells], "held bigint, item bigint, link double")
+    found = item_scores.best_items(held, counts, 12, 3, cosine=True)
+    assert found.count() == 50 * 6
+    assert {tuple(r) for r in found.collect()} == {tuple(r) for r in item_scores.best_items(held, links, 12, 3).collect()}
+
+
+def test_links_are_shuffled_once_to_be_packed_and_once_to_be_dealt(spark):
+    held = spark.createDataFrame([(1, 0, 1.0), (1, 1, 1.0), (2, 1, 1.0)], "owner bigint, item bigint, weight double")
+    links = spark.createDataFrame([(0, 1, 0.5), (1, 0, 0.5)], "held bigint, item bigint, link double")
+    plan = item_scores.best_items(held, links, 2, 1)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.partition("InMemoryTableScan")[0].splitlines() if " Exchange " in line]
+    assert len(shuffles) == 3  # packed holdings, packed links, and both dealt to the tasks
+
+
 def test_all_new_items_are_ranked_without_a_shuffle_of_scores(spark, monkeypatch):
     monkeypatch.setattr(item_scores, "ROWS_AT_ONCE", 25)
     rng = np.random.default_rng(6)
