op7_vector_groups: search the graph of near vectors with less copying

Symptom: Nearly all the job's time is Python comparing blocks of vectors.
Evidence: A profile of one block shows the graph search copying 100 MB of vectors for each slice of products, and scanning every query in every round although most are done.
Fix: Each round takes only queries that still have vectors to look at, products run in slices that fit a core's cache, and pruning keeps one table of distances instead of masking it anew.
Effect: at 0.6 GB of input CPU 621 -> 357 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 7488 -> 4043 s, shuffle 20.02 -> 20.02 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 43 -> 47 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 433 -> 308 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -35,6 +35,8 @@ PARTS = 2
 DEGREE = 12
 ALPHA = 1.2
 BEAM = 16
+# The vectors of so many pairs fit a core's cache.
+PAIRS_AT_ONCE = 1_000
 MIN_RECALL = 0.98
 MIN_SHARED = 0.99
 
@@ -79,14 +81,15 @@ def pruned_neighbours(vectors: np.ndarray, degree: int = DEGREE, alpha: float =
     Returns row numbers, padded with -1.
     """
     distance = 1 - vectors @ vectors.T
-    n = len(vectors)
-    alive = ~np.eye(n, dtype=bool)
+    n, rows = len(vectors), np.arange(len(vectors))
+    reach, left = alpha * distance, distance.copy()
+    left[rows, rows] = np.inf
     lists = np.full((n, degree), -1)
     for k in range(min(degree, n - 1)):
-        nearest = np.where(alive, distance, np.inf).argmin(axis=1)
-        lists[:, k] = np.where(alive.any(axis=1), nearest, -1)
-        alive &= alpha * distance[nearest] > distance
-        alive[np.arange(n), nearest] = False
+        nearest = left.argmin(axis=1)
+        lists[:, k] = np.where(left[rows, nearest] < np.inf, nearest, -1)
+        left[reach[nearest] <= distance] = np.inf
+        left[rows, nearest] = np.inf
     return lists
 
 
@@ -120,23 +123,31 @@ def range_search(
     vector in range, until none is left.  ``own`` is its row in the graph, or -1.
     """
     n, rows = len(vectors), np.arange(len(queries))
-    cosines, expanded = np.full((len(queries), n), -2.0), np.zeros((len(queries), n), dtype=bool)
+    cosines, waiting = np.full((len(queries), n), -2.0), np.zeros((len(queries), n), dtype=bool)
     cosines[:, medoids] = queries @ vectors[medoids].T
+    waiting[:, medoids] = True
     inside = own >= 0
     cosines[rows[inside], own[inside]] = 1.0
-    while True:
-        best = np.partition(cosines, max(0, n - beam), axis=1)[:, max(0, n - beam)]
-        query, node = np.nonzero((cosines > -2) & ~expanded & (cosines >= np.minimum(best, min_cosine)[:, None]))
-        if not len(query):
-            return cosines
-        expanded[query, node] = True
-        new = np.zeros_like(expanded)
-        for column in graph[node].T:
-            new[query[column >= 0], column[column >= 0]] = True
-        query, node = np.nonzero(new & (cosines == -2))
-        for i in range(0, len(query), 100_000):
-            q, v = query[i : i + 100_000], node[i : i + 100_000]
+    waiting[rows[inside], own[inside]] = True
+    # Short lists are filled up with the vector itself, which its search has met already.
+    neighbours = np.where(graph >= 0, graph, np.arange(n)[:, None])
+    while len(rows):
+        # A query that has nothing to look at is done, so each round only takes those that are left.
+        met = cosines[rows]
+        best = np.partition(met, max(0, n - beam), axis=1)[:, max(0, n - beam)]
+        at, node = np.nonzero(waiting[rows] & (met >= np.minimum(best, min_cosine)[:, None]))
+        query = rows[at]
+        waiting[query, node] = False
+        rows = rows[np.bincount(at, minlength=len(rows)) > 0]
+        seen = np.zeros_like(waiting)
+        for i in range(0, len(node), PAIRS_AT_ONCE):
+            seen[query[i : i + PAIRS_AT_ONCE, None], neighbours[node[i : i + PAIRS_AT_ONCE]]] = True
+        new = np.flatnonzero(seen & (cosines == -2))
+        for i in range(0, len(new), PAIRS_AT_ONCE):
+            q, v = np.divmod(new[i : i + PAIRS_AT_ONCE], n)
             cosines[q, v] = np.einsum("ij,ij->i", queries[q], vectors[v])
+            waiting[q, v] = True
+    return cosines
 
 
 def audited_links(vectors: np.ndarray, queries: np.ndarray, own: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
